@@ -82,8 +82,9 @@ def customer_offer_profile(offers: DataFrame, coupon_items: DataFrame, attribute
     """Per customer, strict means over every (offer, mapping row) pair of the customer's offers.
 
     Each offer contributes its coupon's per-coupon sums, so the offer-by-item
-    expansion is never built.  ``customer_col`` and ``coupon_col`` name the
-    offer columns used as grouping key and as coupon id.
+    expansion is never built.  Customers whose offers have no mapped items get
+    NULLs.  ``customer_col`` and ``coupon_col`` name the offer columns used as
+    grouping key and as coupon id.
     """
     sums = coupon_attribute_sums(coupon_items, attribute_stats)
     per_offer = (offers.select(F.col(customer_col).alias("_customer"), F.col(coupon_col).alias("coupon_id"))
@@ -92,7 +93,8 @@ def customer_offer_profile(offers: DataFrame, coupon_items: DataFrame, attribute
     for v in ATTRIBUTE_VALUES:
         aggs += [F.sum(f"{v}_sum").alias(f"{v}_sum"), F.sum(f"{v}_nn").alias(f"{v}_nn")]
     per_customer = per_offer.groupBy("_customer").agg(*aggs)
-    return per_customer.select(
+    customers = offers.select(F.col(customer_col).alias("_customer")).distinct()
+    return customers.join(per_customer, "_customer", "left").select(
         F.col("_customer").alias(customer_col),
         *[strict_mean_from_state(v, "n_rows").alias(f"{v}_custom") for v in ATTRIBUTE_VALUES])
 

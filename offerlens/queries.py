@@ -381,3 +381,511 @@ def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame
     """Approximate distinct buyers per day and category."""
     t = read_tables(spark, folder)
     return approx.approx_daily_active_customers(type_transactions(t.transactions), t.items)
+
+
+# Result statements in DuckDB SQL over the raw tables, registered under their names.
+# They state each job's result in the plain offer-by-item form, independently of
+# the per-coupon rewrites above, and serve as checks of the jobs.
+
+def _dmy_sql(col: str) -> str:
+    pat = r"'^(\d{1,2})/(\d{1,2})/(\d{2})$'"
+
+    def part(i: int) -> str:
+        return f"CAST(regexp_extract({col}, {pat}, {i}) AS INTEGER)"
+
+    year = f"({part(3)} + CASE WHEN {part(3)} >= 69 THEN 1900 ELSE 2000 END)"
+    return (f"CASE WHEN regexp_full_match({col}, {pat}) "
+            f"THEN try(make_date({year}, {part(2)}, {part(1)})) END")
+
+
+_CAMP = f"""camp AS (
+  SELECT campaign_id, campaign_type, {_dmy_sql('start_date')} AS start_date,
+         {_dmy_sql('end_date')} AS end_date
+  FROM campaign_data)"""
+
+_TX = r"""tx AS (
+  SELECT CASE WHEN regexp_full_match(date, '^\d{4}-\d{1,2}-\d{1,2}$')
+              THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day,
+         date AS date_text, customer_id, item_id, quantity, selling_price, other_discount,
+         coupon_discount
+  FROM customer_transactions)"""
+
+_OFFERS = """offers AS (
+  SELECT id, true AS is_train, campaign_id, coupon_id, customer_id, redemption_status FROM train_offers
+  UNION ALL
+  SELECT id, false, campaign_id, coupon_id, customer_id, CAST(NULL AS INTEGER) FROM test_offers)"""
+
+_ISTATS = """istats AS (
+  SELECT item_id, count(*) AS n_lines,
+         CASE WHEN count(selling_price) = count(*) THEN avg(selling_price) END AS item_price,
+         CASE WHEN count(coupon_discount) = count(*) THEN avg(coupon_discount) END AS item_disc
+  FROM customer_transactions GROUP BY item_id)"""
+
+_ATTR = """lines AS (
+  SELECT t.*, i.brand, i.brand_type, i.category
+  FROM customer_transactions t LEFT JOIN item_data i USING (item_id)),
+catm AS (
+  SELECT category, CASE WHEN count(selling_price) = count(*) THEN avg(selling_price) END AS cat_price,
+         CASE WHEN count(coupon_discount) = count(*) THEN avg(coupon_discount) END AS cat_disc
+  FROM lines GROUP BY category),
+brandm AS (
+  SELECT brand, CASE WHEN count(selling_price) = count(*) THEN avg(selling_price) END AS brand_price,
+         CASE WHEN count(coupon_discount) = count(*) THEN avg(coupon_discount) END AS brand_disc
+  FROM lines GROUP BY brand),
+sold AS (SELECT DISTINCT item_id, brand, brand_type, category FROM lines),
+attr AS (
+  SELECT s.item_id, s.brand, s.brand_type, s.category, c.cat_price, c.cat_disc, b.brand_price, b.brand_disc
+  FROM sold s LEFT JOIN catm c ON s.category IS NOT DISTINCT FROM c.category
+  LEFT JOIN brandm b ON s.brand IS NOT DISTINCT FROM b.brand)"""
+
+_COMMON = """csets AS (SELECT coupon_id, list(DISTINCT item_id) AS item_list FROM coupon_item_mapping GROUP BY 1),
+bsets AS (SELECT customer_id, list(DISTINCT item_id) AS item_transacted FROM customer_transactions GROUP BY 1),
+common AS (
+  SELECT o.id, o.coupon_id, o.customer_id,
+         list_sort(list_intersect(coalesce(c.item_list, []), coalesce(b.item_transacted, []))) AS common_item
+  FROM offers o LEFT JOIN csets c USING (coupon_id) LEFT JOIN bsets b USING (customer_id))"""
+
+TYPED_CAMPAIGNS_SQL = f"""WITH {_CAMP}
+SELECT campaign_id, campaign_type, start_date, end_date, CAST(month(end_date) AS INTEGER) AS end_month
+FROM camp"""
+
+TYPED_TRANSACTIONS_SQL = f"""WITH {_TX}
+SELECT day AS date, CAST(month(day) AS INTEGER) AS month, customer_id, item_id, quantity, selling_price,
+       other_discount, coupon_discount
+FROM tx"""
+
+TRANSACTION_QUARANTINE_SQL = f"""WITH {_TX}
+SELECT day AS date, customer_id, item_id, quantity, selling_price, other_discount, coupon_discount,
+       CASE WHEN day IS NULL THEN 'quarantined' ELSE 'loaded' END AS status,
+       CASE WHEN day IS NULL THEN 'bad_date' END AS reason
+FROM tx"""
+
+INPUT_VALIDATION_REPORT_SQL = f"""WITH {_TX}, {_CAMP},
+offer_flags AS (
+  SELECT 'train_offers' AS table_name, o.* FROM train_offers o
+  UNION ALL SELECT 'test_offers', o.*, NULL FROM test_offers o),
+checks AS (
+  SELECT 'customer_transactions' AS table_name, 'bad_date' AS "check", count(*) FILTER (WHERE day IS NULL) AS n FROM tx
+  UNION ALL SELECT 'customer_transactions', 'null_discount',
+    count(*) FILTER (WHERE coupon_discount IS NULL OR other_discount IS NULL) FROM customer_transactions
+  UNION ALL SELECT 'customer_transactions', 'unknown_item',
+    count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM item_data)) FROM customer_transactions
+  UNION ALL SELECT 'customer_transactions', 'repeat_row',
+    (SELECT count(*) FROM customer_transactions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_transactions))
+  UNION ALL SELECT 'coupon_item_mapping', 'repeat_row',
+    (SELECT count(*) FROM coupon_item_mapping) - (SELECT count(*) FROM (SELECT DISTINCT * FROM coupon_item_mapping))
+  UNION ALL SELECT 'coupon_item_mapping', 'unknown_item',
+    count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM item_data)) FROM coupon_item_mapping
+  UNION ALL SELECT 'item_data', 'missing_category',
+    count(*) FILTER (WHERE category IS NULL OR trim(category) = '') FROM item_data
+  UNION ALL SELECT 'campaign_data', 'bad_date',
+    count(*) FILTER (WHERE start_date IS NULL OR end_date IS NULL) FROM camp
+  UNION ALL SELECT table_name, 'unknown_campaign',
+    count(*) FILTER (WHERE campaign_id NOT IN (SELECT campaign_id FROM campaign_data)) FROM offer_flags GROUP BY 1
+  UNION ALL SELECT table_name, 'unmapped_coupon',
+    count(*) FILTER (WHERE coupon_id NOT IN (SELECT coupon_id FROM coupon_item_mapping)) FROM offer_flags GROUP BY 1
+  UNION ALL SELECT table_name, 'no_demographics',
+    count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customer_demographics))
+    FROM offer_flags GROUP BY 1
+  UNION ALL SELECT table_name, 'no_purchases',
+    count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customer_transactions))
+    FROM offer_flags GROUP BY 1)
+SELECT table_name, "check", CAST(n AS BIGINT) AS n_rows FROM checks"""
+
+OFFER_ENRICHMENT_SQL = f"""WITH {_OFFERS}, {_CAMP}
+SELECT o.id, o.is_train, o.campaign_id, o.coupon_id, o.customer_id, o.redemption_status,
+       c.campaign_type, c.start_date, c.end_date, d.age_range, d.marital_status, d.rented, d.family_size,
+       d.no_of_children, d.income_bracket
+FROM offers o LEFT JOIN camp c USING (campaign_id) LEFT JOIN customer_demographics d USING (customer_id)"""
+
+TRANSACTION_ENRICHMENT_SQL = f"""WITH {_TX}
+SELECT t.day AS date, t.customer_id, t.item_id, t.quantity, t.selling_price, t.other_discount,
+       t.coupon_discount, i.brand, i.brand_type, i.category
+FROM tx t LEFT JOIN item_data i USING (item_id)"""
+
+ITEM_ATTRIBUTE_VARIANTS_SQL = """SELECT DISTINCT t.item_id, i.brand, i.brand_type, i.category
+FROM customer_transactions t LEFT JOIN item_data i USING (item_id)"""
+
+DISCOUNTED_LINES_SQL = """SELECT date, customer_id, item_id, quantity, selling_price, other_discount, coupon_discount,
+       CAST(coupon_discount < 0 AS INTEGER) AS coupon_used
+FROM customer_transactions"""
+
+COUPON_ITEM_SETS_SQL = """SELECT coupon_id, list_sort(list(DISTINCT item_id)) AS item_list,
+       CAST(count(DISTINCT item_id) AS BIGINT) AS n_items
+FROM coupon_item_mapping GROUP BY coupon_id"""
+
+CUSTOMER_ITEM_SETS_SQL = """SELECT customer_id, list_sort(list(DISTINCT item_id)) AS item_transacted,
+       CAST(count(DISTINCT item_id) AS BIGINT) AS n_items
+FROM customer_transactions GROUP BY customer_id"""
+
+OFFER_ITEM_SETS_SQL = f"""WITH {_OFFERS},
+csets AS (SELECT coupon_id, list_sort(list(DISTINCT item_id)) AS item_list FROM coupon_item_mapping GROUP BY 1),
+bsets AS (SELECT customer_id, list_sort(list(DISTINCT item_id)) AS item_transacted
+          FROM customer_transactions GROUP BY 1)
+SELECT o.id, o.coupon_id, o.customer_id, coalesce(c.item_list, CAST([] AS BIGINT[])) AS item_list,
+       coalesce(b.item_transacted, CAST([] AS BIGINT[])) AS item_transacted
+FROM offers o LEFT JOIN csets c USING (coupon_id) LEFT JOIN bsets b USING (customer_id)"""
+
+OFFER_COMMON_ITEMS_SQL = f"""WITH {_OFFERS}, {_COMMON}
+SELECT id, CAST(common_item AS BIGINT[]) AS common_item, CAST(len(common_item) AS BIGINT) AS n_common
+FROM common"""
+
+OFFER_COMMON_ITEM_ROWS_SQL = f"""WITH {_OFFERS}, {_COMMON}
+SELECT id, CAST(unnest(common_item) AS BIGINT) AS item_id FROM common"""
+
+COUPON_ITEM_COUNT_SQL = f"""WITH {_OFFERS}
+SELECT o.id, CAST((SELECT count(DISTINCT m.item_id) FROM coupon_item_mapping m
+                   WHERE m.coupon_id = o.coupon_id) AS BIGINT) AS count_item
+FROM offers o"""
+
+OFFER_COUPON_ITEM_ROWS_SQL = f"""WITH {_OFFERS}
+SELECT o.id, o.coupon_id, o.customer_id, m.item_id
+FROM offers o JOIN coupon_item_mapping m USING (coupon_id)"""
+
+ITEM_STATS_SQL = f"""WITH {_ISTATS} SELECT item_id, n_lines, item_price, item_disc FROM istats"""
+
+COUPON_PRICE_PROFILE_SQL = f"""WITH {_ISTATS}
+SELECT m.coupon_id,
+       CASE WHEN count(s.item_price) = count(*) THEN avg(s.item_price) END AS avg_price,
+       CASE WHEN count(s.item_disc) = count(*) THEN avg(s.item_disc) END AS avg_disc
+FROM coupon_item_mapping m LEFT JOIN istats s USING (item_id)
+GROUP BY m.coupon_id"""
+
+COMMON_ITEM_PROFILE_SQL = f"""WITH {_OFFERS}, {_COMMON}, {_ISTATS},
+rows AS (SELECT id, unnest(common_item) AS item_id FROM common),
+per AS (
+  SELECT r.id, CASE WHEN count(s.item_price) = count(*) THEN avg(s.item_price) END AS avg_price_common,
+         CASE WHEN count(s.item_disc) = count(*) THEN avg(s.item_disc) END AS avg_disc_common
+  FROM rows r LEFT JOIN istats s USING (item_id) GROUP BY r.id)
+SELECT o.id, p.avg_price_common, p.avg_disc_common FROM offers o LEFT JOIN per p USING (id)"""
+
+OWN_COMMON_ITEM_PROFILE_SQL = f"""WITH {_OFFERS},
+cm AS (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping),
+per AS (
+  SELECT o.id, count(*) AS n,
+         CASE WHEN count(t.selling_price) = count(*) THEN avg(t.selling_price) END AS p,
+         CASE WHEN count(t.coupon_discount) = count(*) THEN avg(t.coupon_discount) END AS d
+  FROM offers o JOIN cm USING (coupon_id)
+  JOIN customer_transactions t ON t.customer_id = o.customer_id AND t.item_id = cm.item_id
+  GROUP BY o.id)
+SELECT o.id, CAST(coalesce(per.n, 0) AS BIGINT) AS own_lines, per.p AS own_price_common,
+       per.d AS own_disc_common
+FROM offers o LEFT JOIN per USING (id)"""
+
+CATEGORY_STATS_SQL = f"""WITH {_ATTR} SELECT item_id, category, cat_price, cat_disc FROM attr"""
+
+BRAND_STATS_SQL = f"""WITH {_ATTR} SELECT item_id, brand, brand_price, brand_disc FROM attr"""
+
+COUPON_ATTRIBUTE_PROFILE_SQL = f"""WITH {_ATTR}
+SELECT m.coupon_id,
+       CASE WHEN count(a.cat_price) = count(*) THEN avg(a.cat_price) END AS cat_price_coupon,
+       CASE WHEN count(a.cat_disc) = count(*) THEN avg(a.cat_disc) END AS cat_disc_coupon,
+       CASE WHEN count(a.brand_price) = count(*) THEN avg(a.brand_price) END AS brand_price_coupon,
+       CASE WHEN count(a.brand_disc) = count(*) THEN avg(a.brand_disc) END AS brand_disc_coupon
+FROM coupon_item_mapping m LEFT JOIN attr a USING (item_id)
+GROUP BY m.coupon_id"""
+
+CUSTOMER_OFFER_PROFILE_SQL = f"""WITH {_OFFERS}, {_ATTR},
+pairs AS (
+  SELECT o.customer_id, a.cat_price, a.cat_disc, a.brand_price, a.brand_disc
+  FROM offers o JOIN coupon_item_mapping m USING (coupon_id) LEFT JOIN attr a USING (item_id)),
+per AS (
+  SELECT customer_id,
+         CASE WHEN count(cat_price) = count(*) THEN avg(cat_price) END AS cat_price_custom,
+         CASE WHEN count(cat_disc) = count(*) THEN avg(cat_disc) END AS cat_disc_custom,
+         CASE WHEN count(brand_price) = count(*) THEN avg(brand_price) END AS brand_price_custom,
+         CASE WHEN count(brand_disc) = count(*) THEN avg(brand_disc) END AS brand_disc_custom
+  FROM pairs GROUP BY customer_id)
+SELECT c.customer_id, per.cat_price_custom, per.cat_disc_custom, per.brand_price_custom, per.brand_disc_custom
+FROM (SELECT DISTINCT customer_id FROM offers) c LEFT JOIN per USING (customer_id)"""
+
+BRAND_TYPE_COUNTS_SQL = f"""WITH {_ATTR}
+SELECT m.coupon_id,
+       CASE WHEN count(a.brand_type) = count(*) THEN count(*) FILTER (WHERE a.brand_type = 'Local') END
+         AS local_type_count,
+       CASE WHEN count(a.brand_type) = count(*) THEN count(*) FILTER (WHERE a.brand_type = 'Established') END
+         AS estab_type_count
+FROM (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping) m LEFT JOIN attr a USING (item_id)
+GROUP BY m.coupon_id"""
+
+_HISTORY = """history AS (
+  SELECT customer_id,
+         CASE WHEN count(selling_price) = count(*) THEN avg(selling_price) END AS past_price,
+         CASE WHEN count(coupon_discount) = count(*) THEN avg(coupon_discount) END AS past_disc,
+         CASE WHEN count(quantity) = count(*) THEN avg(quantity) END AS past_quant,
+         CASE WHEN count(other_discount) = count(*) THEN avg(other_discount) END AS past_odisc,
+         CAST(count(DISTINCT brand) + max(CAST(brand IS NULL AS INTEGER)) AS BIGINT) AS past_brand
+  FROM lines GROUP BY customer_id),
+per_brand AS (
+  SELECT customer_id, brand, count(*) AS n_lines,
+         CASE WHEN count(coupon_discount) = count(*) THEN avg(coupon_discount) END AS brand_disc
+  FROM lines GROUP BY customer_id, brand),
+dpb AS (
+  SELECT customer_id, CASE WHEN count(brand_disc) = count(*) THEN avg(brand_disc) END AS past_discperbrand
+  FROM per_brand GROUP BY customer_id),
+discount_count AS (
+  SELECT customer_id, CASE WHEN count(coupon_discount) = count(*)
+                           THEN count(*) FILTER (WHERE coupon_discount < 0) END AS disc_count_custom
+  FROM customer_transactions GROUP BY customer_id)"""
+
+CUSTOMER_HISTORY_SQL = f"""WITH {_ATTR}, {_HISTORY}
+SELECT h.customer_id, h.past_price, h.past_disc, h.past_quant, h.past_odisc, h.past_brand, d.past_discperbrand
+FROM history h JOIN dpb d USING (customer_id)"""
+
+CUSTOMER_BRAND_DISCOUNT_SQL = f"""WITH {_ATTR}, {_HISTORY}
+SELECT customer_id, brand, CAST(n_lines AS BIGINT) AS n_lines, brand_disc FROM per_brand"""
+
+CUSTOMER_DISCOUNT_COUNT_SQL = f"""WITH {_ATTR}, {_HISTORY}
+SELECT customer_id, CAST(disc_count_custom AS BIGINT) AS disc_count_custom FROM discount_count"""
+
+_MONTHS = """months AS (
+  SELECT customer_id, CAST(month(day) AS INTEGER) AS month, count(*) AS n_lines,
+         CASE WHEN count(coupon_discount) = count(*) THEN count(*) FILTER (WHERE coupon_discount < 0) END
+           AS disc_lines
+  FROM tx GROUP BY 1, 2)"""
+
+CUSTOMER_MONTH_DISCOUNTS_SQL = f"""WITH {_TX}, {_MONTHS}
+SELECT customer_id, month, CAST(n_lines AS BIGINT) AS n_lines, CAST(disc_lines AS BIGINT) AS disc_lines
+FROM months"""
+
+MONTHLY_DISCOUNT_COUNT_SQL = f"""WITH {_TX}, {_MONTHS}, {_OFFERS}, {_CAMP}
+SELECT o.id, o.customer_id, CAST(month(c.end_date) AS INTEGER) AS end_month,
+       CAST(m.disc_lines AS BIGINT) AS disc_count_month
+FROM offers o LEFT JOIN camp c USING (campaign_id)
+LEFT JOIN months m ON m.customer_id = o.customer_id AND m.month IS NOT DISTINCT FROM month(c.end_date)"""
+
+PRE_CAMPAIGN_HISTORY_SQL = f"""WITH {_TX}, {_OFFERS}, {_CAMP},
+per AS (
+  SELECT o.id, count(*) AS n,
+         CASE WHEN count(t.selling_price) = count(*) THEN avg(t.selling_price) END AS past_price,
+         CASE WHEN count(t.coupon_discount) = count(*) THEN avg(t.coupon_discount) END AS past_disc,
+         CASE WHEN count(t.quantity) = count(*) THEN avg(t.quantity) END AS past_quant,
+         CASE WHEN count(t.other_discount) = count(*) THEN avg(t.other_discount) END AS past_odisc,
+         CASE WHEN count(t.coupon_discount) = count(*)
+              THEN count(*) FILTER (WHERE t.coupon_discount < 0) END AS disc_lines
+  FROM offers o JOIN camp c USING (campaign_id)
+  JOIN tx t ON t.customer_id = o.customer_id AND t.day < c.start_date
+  GROUP BY o.id)
+SELECT o.id, CAST(coalesce(p.n, 0) AS BIGINT) AS n_lines, p.past_price, p.past_disc, p.past_quant,
+       p.past_odisc, CAST(CASE WHEN p.n IS NULL THEN 0 ELSE p.disc_lines END AS BIGINT) AS disc_lines
+FROM offers o LEFT JOIN per p USING (id)"""
+
+CAMPAIGN_WINDOW_PURCHASES_SQL = f"""WITH {_TX}, {_OFFERS}, {_CAMP},
+cm AS (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping),
+per AS (
+  SELECT o.id, count(*) AS n, count(*) FILTER (WHERE t.coupon_discount < 0) AS dl, sum(t.quantity) AS q
+  FROM offers o JOIN camp c USING (campaign_id) JOIN cm USING (coupon_id)
+  JOIN tx t ON t.customer_id = o.customer_id AND t.item_id = cm.item_id
+   AND t.day BETWEEN c.start_date AND c.end_date
+  GROUP BY o.id)
+SELECT o.id, CAST(coalesce(p.n, 0) AS BIGINT) AS n_lines, CAST(coalesce(p.dl, 0) AS BIGINT) AS disc_lines,
+       CAST(coalesce(p.q, 0) AS BIGINT) AS quantity
+FROM offers o LEFT JOIN per p USING (id)"""
+
+_ENRICHED = """enriched AS (
+  SELECT o.*, c.campaign_type, c.end_date, d.age_range, d.marital_status, d.rented, d.family_size,
+         d.no_of_children, d.income_bracket
+  FROM offers o LEFT JOIN camp c USING (campaign_id) LEFT JOIN customer_demographics d USING (customer_id))"""
+
+_FREQ_COLS = ["campaign_id", "coupon_id", "customer_id", "campaign_type", "age_range", "marital_status",
+              "rented", "family_size", "no_of_children"]
+
+FREQUENCY_ENCODE_OFFERS_SQL = f"""WITH {_OFFERS}, {_CAMP}, {_ENRICHED}
+SELECT id, {', '.join(f'count(*) OVER (PARTITION BY {c}) AS {c}' for c in _FREQ_COLS)}
+FROM enriched"""
+
+LABEL_ENCODE_OFFERS_SQL = f"""WITH {_OFFERS}, {_CAMP}, {_ENRICHED}
+SELECT id, {', '.join(
+    f'CAST(CASE WHEN {c} IS NOT NULL THEN dense_rank() OVER (PARTITION BY {c} IS NULL ORDER BY {c}) END'
+    f' AS INTEGER) AS {c}' for c in _FREQ_COLS)}
+FROM enriched"""
+
+
+def _feature_table_sql(as_written: bool) -> str:
+    cpn = "fr.coupon_freq" if as_written else "e.coupon_id"
+    cst = "fr.customer_freq" if as_written else "e.customer_id"
+    return f"""WITH {_OFFERS}, {_CAMP}, {_TX}, {_ISTATS}, {_ATTR}, {_HISTORY}, {_MONTHS}, {_ENRICHED}, {_COMMON},
+fr AS (
+  SELECT id, {', '.join(f'count(*) OVER (PARTITION BY {c}) AS f_{c}' for c in _FREQ_COLS)},
+         count(*) OVER (PARTITION BY coupon_id) AS coupon_freq,
+         count(*) OVER (PARTITION BY customer_id) AS customer_freq
+  FROM enriched),
+price AS (
+  SELECT m.coupon_id,
+         CASE WHEN count(s.item_price) = count(*) THEN avg(s.item_price) END AS avg_price,
+         CASE WHEN count(s.item_disc) = count(*) THEN avg(s.item_disc) END AS avg_disc
+  FROM coupon_item_mapping m LEFT JOIN istats s USING (item_id) GROUP BY m.coupon_id),
+cattr AS (
+  SELECT m.coupon_id,
+         CASE WHEN count(a.cat_price) = count(*) THEN avg(a.cat_price) END AS cat_price_coupon,
+         CASE WHEN count(a.cat_disc) = count(*) THEN avg(a.cat_disc) END AS cat_disc_coupon,
+         CASE WHEN count(a.brand_price) = count(*) THEN avg(a.brand_price) END AS brand_price_coupon,
+         CASE WHEN count(a.brand_disc) = count(*) THEN avg(a.brand_disc) END AS brand_disc_coupon
+  FROM coupon_item_mapping m LEFT JOIN attr a USING (item_id) GROUP BY m.coupon_id),
+btype AS (
+  SELECT m.coupon_id, count(*) AS count_item,
+         CASE WHEN count(a.brand_type) = count(*) THEN count(*) FILTER (WHERE a.brand_type = 'Local') END
+           AS local_type_count,
+         CASE WHEN count(a.brand_type) = count(*) THEN count(*) FILTER (WHERE a.brand_type = 'Established') END
+           AS estab_type_count
+  FROM (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping) m LEFT JOIN attr a USING (item_id)
+  GROUP BY m.coupon_id),
+crow AS (SELECT id, unnest(common_item) AS item_id FROM common),
+cprof AS (
+  SELECT r.id, CASE WHEN count(s.item_price) = count(*) THEN avg(s.item_price) END AS avg_price_common,
+         CASE WHEN count(s.item_disc) = count(*) THEN avg(s.item_disc) END AS avg_disc_common
+  FROM crow r LEFT JOIN istats s USING (item_id) GROUP BY r.id),
+keyed AS (SELECT e.id, {cpn} AS ckey, {cst} AS ukey FROM enriched e JOIN fr USING (id)),
+custom AS (
+  SELECT k.ukey,
+         CASE WHEN count(a.cat_price) = count(*) THEN avg(a.cat_price) END AS cat_price_custom,
+         CASE WHEN count(a.cat_disc) = count(*) THEN avg(a.cat_disc) END AS cat_disc_custom,
+         CASE WHEN count(a.brand_price) = count(*) THEN avg(a.brand_price) END AS brand_price_custom,
+         CASE WHEN count(a.brand_disc) = count(*) THEN avg(a.brand_disc) END AS brand_disc_custom
+  FROM keyed k JOIN coupon_item_mapping m ON m.coupon_id = k.ckey LEFT JOIN attr a USING (item_id)
+  GROUP BY k.ukey)
+SELECT e.id, e.is_train, e.redemption_status,
+       {', '.join(f'fr.f_{c} AS {c}' for c in _FREQ_COLS)},
+       e.income_bracket, p.avg_price, p.avg_disc, cp.avg_price_common, cp.avg_disc_common,
+       CAST(coalesce(bt.count_item, 0) AS BIGINT) AS count_item,
+       h.past_price, h.past_disc, h.past_quant, h.past_odisc, h.past_brand, dpb.past_discperbrand,
+       cu.cat_price_custom, cu.cat_disc_custom, cu.brand_price_custom, cu.brand_disc_custom,
+       ca.cat_price_coupon, ca.cat_disc_coupon, ca.brand_price_coupon, ca.brand_disc_coupon,
+       CAST(bt.local_type_count AS BIGINT) AS local_type_count,
+       CAST(bt.estab_type_count AS BIGINT) AS estab_type_count,
+       CAST(dc.disc_count_custom AS BIGINT) AS disc_count_custom,
+       CAST(mo.disc_lines AS BIGINT) AS disc_count_month
+FROM enriched e JOIN fr USING (id) JOIN keyed k USING (id)
+LEFT JOIN price p ON p.coupon_id = e.coupon_id
+LEFT JOIN btype bt ON bt.coupon_id = e.coupon_id
+LEFT JOIN cprof cp ON cp.id = e.id
+LEFT JOIN history h ON h.customer_id = e.customer_id
+LEFT JOIN dpb ON dpb.customer_id = e.customer_id
+LEFT JOIN custom cu ON cu.ukey = k.ukey
+LEFT JOIN cattr ca ON ca.coupon_id = k.ckey
+LEFT JOIN discount_count dc ON dc.customer_id = k.ukey
+LEFT JOIN months mo ON mo.customer_id = k.ukey AND mo.month IS NOT DISTINCT FROM month(e.end_date)"""
+
+
+COUPON_FEATURE_TABLE_SQL = _feature_table_sql(as_written=False)
+COUPON_FEATURE_TABLE_AS_WRITTEN_SQL = _feature_table_sql(as_written=True)
+
+_FEATURE_NAMES = ["campaign_id", "coupon_id", "customer_id", "campaign_type", "age_range", "marital_status",
+                  "rented", "family_size", "no_of_children", "income_bracket", "avg_price", "avg_disc",
+                  "avg_price_common", "avg_disc_common", "count_item", "past_price", "past_disc", "past_quant",
+                  "past_odisc", "past_brand", "past_discperbrand", "cat_price_custom", "cat_disc_custom",
+                  "brand_price_custom", "brand_disc_custom", "cat_price_coupon", "cat_disc_coupon",
+                  "brand_price_coupon", "brand_disc_coupon", "local_type_count", "estab_type_count",
+                  "disc_count_custom", "disc_count_month"]
+
+TRAIN_TEST_SPLIT_SQL = f"""WITH ft AS ({COUPON_FEATURE_TABLE_SQL})
+SELECT id, CASE WHEN is_train THEN 'train' ELSE 'test' END AS part, redemption_status,
+       CAST({' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in _FEATURE_NAMES)} AS INTEGER) AS n_null_features
+FROM ft"""
+
+FEATURE_NULL_PROFILE_SQL = f"""WITH ft AS ({COUPON_FEATURE_TABLE_SQL}),
+long AS (SELECT CASE WHEN is_train THEN 'train' ELSE 'test' END AS part,
+                unnest([{', '.join(repr(c) for c in _FEATURE_NAMES)}]) AS feature,
+                unnest([{', '.join(f'CAST({c} AS DOUBLE)' for c in _FEATURE_NAMES)}]) AS value FROM ft)
+SELECT feature, part, count(*) AS n_rows, count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE value IS NULL) / count(*) AS share
+FROM long GROUP BY feature, part"""
+
+OFFER_FEATURE_DRIFT_SQL = f"""WITH ft AS ({COUPON_FEATURE_TABLE_SQL}),
+long AS (SELECT is_train, unnest([{', '.join(repr(c) for c in _FEATURE_NAMES)}]) AS feature,
+                unnest([{', '.join(f'CAST({c} AS DOUBLE)' for c in _FEATURE_NAMES)}]) AS value FROM ft),
+s AS (
+  SELECT feature,
+         count(value) FILTER (WHERE is_train) AS n_train, count(value) FILTER (WHERE NOT is_train) AS n_test,
+         avg(value) FILTER (WHERE is_train) AS mean_train, avg(value) FILTER (WHERE NOT is_train) AS mean_test,
+         stddev_pop(value) FILTER (WHERE is_train) AS sd_train,
+         stddev_pop(value) FILTER (WHERE NOT is_train) AS sd_test
+  FROM long GROUP BY feature)
+SELECT feature, n_train, n_test, mean_train, mean_test, sd_train, sd_test, mean_test - mean_train AS diff FROM s"""
+
+CAMPAIGN_REDEMPTION_RATES_SQL = f"""WITH {_CAMP}
+SELECT o.campaign_id, c.campaign_type, c.start_date, c.end_date, count(*) AS n_offers,
+       count(*) FILTER (WHERE o.redemption_status = 1) AS n_redeemed,
+       count(*) FILTER (WHERE o.redemption_status = 1) / count(*) AS rate
+FROM train_offers o LEFT JOIN camp c USING (campaign_id)
+GROUP BY o.campaign_id, c.campaign_type, c.start_date, c.end_date"""
+
+DAILY_CATEGORY_SALES_SQL = f"""WITH {_TX}
+SELECT t.day, i.category, count(*) AS n_lines, count(DISTINCT t.customer_id) AS n_customers,
+       sum(t.selling_price) AS sales,
+       CASE WHEN count(t.coupon_discount) = count(*) THEN sum(t.coupon_discount) END AS coupon_discount
+FROM tx t LEFT JOIN item_data i USING (item_id)
+WHERE t.day IS NOT NULL
+GROUP BY t.day, i.category"""
+
+CUSTOMER_REDEMPTION_HISTORY_SQL = f"""WITH {_OFFERS}
+SELECT customer_id, count(*) FILTER (WHERE is_train) AS n_train, count(*) FILTER (WHERE NOT is_train) AS n_test,
+       count(DISTINCT campaign_id) AS n_campaigns, count(DISTINCT coupon_id) AS n_coupons,
+       count(*) FILTER (WHERE redemption_status = 1) AS n_redeemed,
+       CASE WHEN count(*) FILTER (WHERE is_train) > 0
+            THEN count(*) FILTER (WHERE redemption_status = 1) / count(*) FILTER (WHERE is_train) END AS rate
+FROM offers GROUP BY customer_id"""
+
+REDEMPTION_BY_COMMON_ITEMS_SQL = f"""WITH {_OFFERS}, {_COMMON}
+SELECT CAST(least(len(c.common_item), 10) AS INTEGER) AS bucket, count(*) AS n_offers,
+       count(*) FILTER (WHERE o.redemption_status = 1) AS n_redeemed,
+       count(*) FILTER (WHERE o.redemption_status = 1) / count(*) AS rate
+FROM offers o JOIN common c USING (id)
+WHERE o.is_train
+GROUP BY 1"""
+
+REDEMPTION_BY_SEGMENT_SQL = """SELECT d.age_range, d.income_bracket, count(*) AS n_offers,
+       count(DISTINCT o.customer_id) AS n_customers,
+       count(*) FILTER (WHERE o.redemption_status = 1) AS n_redeemed,
+       count(*) FILTER (WHERE o.redemption_status = 1) / count(*) AS rate
+FROM train_offers o LEFT JOIN customer_demographics d USING (customer_id)
+GROUP BY d.age_range, d.income_bracket"""
+
+REPEAT_OFFER_PAIRS_SQL = f"""WITH {_OFFERS}
+SELECT coupon_id, customer_id, count(*) AS n_offers, count(DISTINCT campaign_id) AS n_campaigns,
+       count(*) FILTER (WHERE NOT is_train) AS n_test, count(*) FILTER (WHERE redemption_status = 1) AS n_redeemed
+FROM offers GROUP BY coupon_id, customer_id HAVING count(*) >= 2"""
+
+MONTHLY_CUSTOMER_SPEND_SQL = f"""WITH {_TX}
+SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS year_month, count(*) AS n_lines,
+       count(DISTINCT item_id) AS n_items, sum(selling_price) AS spend,
+       CASE WHEN count(coupon_discount) = count(*) THEN sum(coupon_discount) END AS coupon_discount,
+       CASE WHEN count(other_discount) = count(*) THEN sum(other_discount) END AS other_discount
+FROM tx WHERE day IS NOT NULL
+GROUP BY customer_id, date_trunc('month', day)"""
+
+TOP_COUPON_ITEMS_SQL = """WITH cm AS (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping),
+n AS (SELECT item_id, count(*) AS n_lines FROM customer_transactions GROUP BY item_id),
+r AS (
+  SELECT cm.coupon_id, cm.item_id, coalesce(n.n_lines, 0) AS n_lines,
+         row_number() OVER (PARTITION BY cm.coupon_id ORDER BY coalesce(n.n_lines, 0) DESC, cm.item_id) AS rank
+  FROM cm LEFT JOIN n USING (item_id))
+SELECT coupon_id, CAST(rank AS INTEGER) AS rank, item_id, CAST(n_lines AS BIGINT) AS n_lines
+FROM r WHERE rank <= 5"""
+
+COUPON_REACH_SQL = """WITH cm AS (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping)
+SELECT cm.coupon_id, count(DISTINCT cm.item_id) AS n_items, count(DISTINCT t.item_id) AS n_sold_items,
+       count(DISTINCT t.customer_id) AS n_buyers, count(t.item_id) AS n_lines
+FROM cm LEFT JOIN customer_transactions t USING (item_id)
+GROUP BY cm.coupon_id"""
+
+DISCOUNT_SIGNAL_AUC_SQL = """WITH dc AS (
+  SELECT customer_id, CASE WHEN count(coupon_discount) = count(*)
+                           THEN count(*) FILTER (WHERE coupon_discount < 0) END AS s
+  FROM customer_transactions GROUP BY customer_id),
+scored AS (
+  SELECT o.campaign_id, o.redemption_status AS y,
+         CASE WHEN dc.customer_id IS NULL THEN 0 ELSE dc.s END AS s
+  FROM train_offers o LEFT JOIN dc USING (customer_id)),
+kept AS (
+  SELECT campaign_id, y, s FROM scored WHERE s IS NOT NULL
+  UNION ALL SELECT NULL, y, s FROM scored WHERE s IS NOT NULL),
+g AS (SELECT campaign_id, s, count(*) FILTER (WHERE y = 1) AS p, count(*) FILTER (WHERE y = 0) AS n
+      FROM kept GROUP BY campaign_id, s),
+c AS (SELECT campaign_id, p, n,
+             coalesce(sum(n) OVER (PARTITION BY campaign_id ORDER BY s
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g)
+SELECT campaign_id, CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(n) AS BIGINT) AS n_neg,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS auc
+FROM c GROUP BY campaign_id"""
