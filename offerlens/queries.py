@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from offerlens.functions.ranking import auc_by_group, with_overall_group
 from offerlens.operators import approx, baskets, encoding, offers, profiles, purchases, reports
 from offerlens.plans import features as feature_plan
+from offerlens.plans import model
 from offerlens.session import work_path
+from offerlens.streaming import jobs as stream_jobs
 from offerlens.sources.tables import read_tables
 from offerlens.sources.typed import (
     input_validation_report as validation_report,
@@ -383,6 +385,96 @@ def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame
     return approx.approx_daily_active_customers(type_transactions(t.transactions), t.items)
 
 
+# Redemption models
+
+def _trained(spark: SparkSession, folder: str, params: model.BoostingParams | None = None):
+    features = feature_plan.feature_table(read_tables(spark, folder))
+    return model.train_folds(spark, folder, features, params)
+
+
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offer's 33 features as one numeric array, missing values filled."""
+    return model.feature_matrix(feature_plan.feature_table(read_tables(spark, folder)))
+
+
+def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each train offer's fold 1..7, balanced within each redemption class."""
+    labels = read_tables(spark, folder).train.select("id", "redemption_status")
+    return model.stratified_folds(labels, model.REFERENCE_FOLDS)
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each train offer's class-balancing training weight."""
+    labels = read_tables(spark, folder).train.select("id", "redemption_status")
+    return model.class_weights(labels).select("id", "redemption_status", "weight")
+
+
+def early_stopping_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fold: the round kept by validation-AUC early stopping, its AUC and the stop round."""
+    return _trained(spark, folder).selection
+
+
+def redemption_cv_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Each train offer's held-out redemption probability from the fold model not fitted on it."""
+    return model.held_out_scores(_trained(spark, folder))
+
+
+def redemption_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test offer's mean redemption probability over the fold models."""
+    return model.test_scores(_trained(spark, folder))
+
+
+def cv_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fold: kept round, validation AUC and fit-row AUC."""
+    return model.cv_report(_trained(spark, folder))
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores against observed redemption in ten score bands."""
+    return model.score_calibration(model.held_out_scores(_trained(spark, folder)))
+
+
+def campaign_cv_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out AUC of the cross-validated scores per campaign and overall."""
+    t = read_tables(spark, folder)
+    held = model.held_out_scores(_trained(spark, folder)).join(
+        t.train.select("id", "campaign_id"), "id")
+    return auc_by_group(with_overall_group(held, "campaign_id"), "redemption_status", "score",
+                        ["campaign_id"])
+
+
+# Streams
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = work_path(spark, "streams", name, unique=True)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def streaming_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the purchase lines into a per-customer history table and return the table."""
+    t = read_tables(spark, folder)
+    out, checkpoint = _stream_run(spark, "customer_history")
+    stream_jobs.run_until_caught_up(stream_jobs.start_customer_history(
+        spark, f"{folder.rstrip('/')}/customer_transactions.parquet", t.items, out, checkpoint))
+    return stream_jobs.read_customer_history(spark, out)
+
+
+def streaming_month_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the purchase lines into per (customer, month) counts and return the table."""
+    out, checkpoint = _stream_run(spark, "month_discounts")
+    stream_jobs.run_until_caught_up(stream_jobs.start_month_discounts(
+        spark, f"{folder.rstrip('/')}/customer_transactions.parquet", out, checkpoint))
+    return stream_jobs.read_month_discounts(spark, out)
+
+
+def streaming_daily_item_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the purchase lines into daily item totals and return the table."""
+    out, checkpoint = _stream_run(spark, "daily_item_sales")
+    stream_jobs.run_until_caught_up(stream_jobs.start_daily_item_sales(
+        spark, f"{folder.rstrip('/')}/customer_transactions.parquet", out, checkpoint))
+    return stream_jobs.read_daily_item_sales(spark, out)
+
+
 # Result statements in DuckDB SQL over the raw tables, registered under their names.
 # They state each job's result in the plain offer-by-item form, independently of
 # the per-coupon rewrites above, and serve as checks of the jobs.
@@ -889,3 +981,13 @@ c AS (SELECT campaign_id, p, n,
 SELECT campaign_id, CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(n) AS BIGINT) AS n_neg,
        CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS auc
 FROM c GROUP BY campaign_id"""
+
+STREAMING_CUSTOMER_HISTORY_SQL = CUSTOMER_HISTORY_SQL
+
+STREAMING_MONTH_DISCOUNTS_SQL = CUSTOMER_MONTH_DISCOUNTS_SQL
+
+STREAMING_DAILY_ITEM_SALES_SQL = f"""WITH {_TX}
+SELECT day, item_id, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS quantity, sum(selling_price) AS sales,
+       CASE WHEN count(coupon_discount) = count(*) THEN sum(coupon_discount) END AS coupon_discount
+FROM tx WHERE day IS NOT NULL
+GROUP BY day, item_id"""
