@@ -475,6 +475,16 @@ def streaming_daily_item_sales(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.read_daily_item_sales(spark, out)
 
 
+
+def streaming_offer_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the test offers through the stored fold models into an append-only score table."""
+    trained = _trained(spark, folder)
+    out, checkpoint = _stream_run(spark, "offer_scoring")
+    stream_jobs.run_until_caught_up(stream_jobs.start_offer_scoring(
+        spark, f"{folder.rstrip('/')}/test_offers.parquet", trained, out, checkpoint))
+    return stream_jobs.read_offer_scores(spark, out)
+
+
 # Result statements in DuckDB SQL over the raw tables, registered under their names.
 # They state each job's result in the plain offer-by-item form, independently of
 # the per-coupon rewrites above, and serve as checks of the jobs.

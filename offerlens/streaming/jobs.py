@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.functions.aggregates import strict_mean_from_state
 from offerlens.functions.dates import parse_ymd
-from offerlens.schemas import TRANSACTIONS
+from offerlens.plans.model import TrainedFolds, mean_scores
+from offerlens.schemas import TEST_OFFERS, TRANSACTIONS
 from offerlens.streaming.upsert import read_latest, write_epoch
 
 
@@ -148,3 +149,25 @@ def read_daily_item_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select(
         "day", "item_id", "n_lines", "quantity", "sales",
         F.when(F.col("disc_nn") == F.col("n_lines"), F.col("disc_sum")).alias("coupon_discount"))
+
+
+# Offer scoring
+
+def start_offer_scoring(spark: SparkSession, source: str, trained: TrainedFolds, out_dir: str,
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Score arriving test offers with the stored fold models and append (id, score) rows.
+
+    Offers join the stored feature matrix (a stream-static join) and are scored
+    row by row, so the stream keeps no state; the parquet sink's commit log
+    makes each micro-batch land exactly once across restarts.
+    """
+    offers = file_stream(spark, source, TEST_OFFERS, max_files_per_trigger)
+    rows = offers.select("id").join(trained.matrix.select("id", "features"), "id")
+    return (mean_scores(rows, trained.models).writeStream.outputMode("append")
+            .format("parquet").option("path", f"{out_dir}/offer_scores")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).queryName("offer_scoring").start())
+
+
+def read_offer_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/offer_scores")
