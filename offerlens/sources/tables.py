@@ -70,6 +70,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
            .option("nullValue", "NA")
            .option("emptyValue", "")
            .option("enforceSchema", "false")
+           .option("ignoreLeadingWhiteSpace", "false")
+           .option("ignoreTrailingWhiteSpace", "false")
            .schema(as_text)
            .csv(path))
     cols = []
@@ -77,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         if isinstance(f.dataType, T.StringType):
             cols.append(F.col(f.name))
         else:
-            cols.append(F.try_cast(F.nullif(F.trim(f.name), F.lit("")), f.dataType).alias(f.name))
+            cols.append(F.nullif(F.trim(f.name), F.lit("")).try_cast(f.dataType).alias(f.name))
     return raw.select(cols)
 
 
@@ -89,10 +91,12 @@ def read_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTa
 def write_csv_tables(tables: RawTables, folder: str) -> None:
     """Write the raw tables as headed CSV files, one folder per table.
 
-    Missing values are written as ``NA`` and empty text as a quoted empty
-    field, so ``read_tables(..., fmt='csv')`` restores both exactly.
+    Missing values are written as ``NA``, empty text as a quoted empty field
+    and blanks around text are kept, so ``read_tables(..., fmt='csv')``
+    restores every value exactly.
     """
     for name, attr in _ATTRS.items():
         (getattr(tables, attr).write.mode("errorifexists")
          .option("header", "true").option("nullValue", "NA").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
          .csv(f"{folder.rstrip('/')}/{name}.csv"))
