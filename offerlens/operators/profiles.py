@@ -12,18 +12,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.aggregates import all_present, strict_avg, strict_mean_from_state
+from offerlens.functions.aggregates import strict_avg, strict_mean_from_state
 from offerlens.operators.baskets import coupon_item_pairs
 
 ATTRIBUTE_VALUES = ["cat_price", "cat_disc", "brand_price", "brand_disc"]
+ITEM_VALUES = ["item_price", "item_disc", *ATTRIBUTE_VALUES]
 
 
-def coupon_price_profile(coupon_items: DataFrame, item_stats: DataFrame) -> DataFrame:
+def coupon_summary(coupon_items: DataFrame, items: DataFrame) -> DataFrame:
+    """One aggregation per coupon over its mapping rows, feeding every coupon feature.
+
+    Mapping rows are first reduced to distinct (coupon, item) pairs with their
+    repeat count ``m``.  Means over mapping rows weigh each pair by ``m`` (a
+    repeated row counts each time); counts of distinct items count pairs.
+    ``items`` is an item-level table (:func:`purchases.item_table`); only the
+    value columns it has are summed.  Output per coupon: ``n_items``,
+    ``n_rows`` and, for each value ``v``, ``v_sum`` and ``v_nn`` (mapping rows
+    with a value), plus brand-type counts when ``brand_type`` is present.
+    """
+    pairs = coupon_items.groupBy("coupon_id", "item_id").agg(F.count(F.lit(1)).alias("m"))
+    values = [v for v in ITEM_VALUES if v in items.columns]
+    extra = ["brand_type"] if "brand_type" in items.columns else []
+    rows = pairs.join(items.select("item_id", *values, *extra), "item_id", "left")
+    aggs = [F.count(F.lit(1)).alias("n_items"), F.sum("m").alias("n_rows")]
+    for v in values:
+        aggs += [F.sum(F.col("m") * F.col(v)).alias(f"{v}_sum"),
+                 F.sum(F.when(F.col(v).isNotNull(), F.col("m"))).alias(f"{v}_nn")]
+    if extra:
+        aggs += [F.count("brand_type").alias("brand_type_nn"),
+                 F.count_if(F.col("brand_type") == "Local").alias("local"),
+                 F.count_if(F.col("brand_type") == "Established").alias("estab")]
+    return rows.groupBy("coupon_id").agg(*aggs)
+
+
+def _coupon_mean(v: str):
+    return F.when(F.coalesce(F.col(f"{v}_nn"), F.lit(0)) == F.col("n_rows"), F.col(f"{v}_sum") / F.col("n_rows"))
+
+
+def coupon_price_profile(coupon_items: DataFrame, items: DataFrame) -> DataFrame:
     """Strict mean of the items' all-customer price and discount over each coupon's mapping rows."""
-    rows = coupon_items.select("coupon_id", "item_id").join(
-        item_stats.select("item_id", "item_price", "item_disc"), "item_id", "left")
-    return rows.groupBy("coupon_id").agg(
-        strict_avg("item_price").alias("avg_price"), strict_avg("item_disc").alias("avg_disc"))
+    return coupon_summary(coupon_items, items.select("item_id", "item_price", "item_disc")).select(
+        "coupon_id", _coupon_mean("item_price").alias("avg_price"), _coupon_mean("item_disc").alias("avg_disc"))
 
 
 def common_item_pair_profile(common_rows: DataFrame, item_stats: DataFrame) -> DataFrame:
@@ -60,35 +89,23 @@ def own_common_item_profile(offers: DataFrame, coupon_items: DataFrame, summary:
                     strict_mean_from_state("disc", "n_lines").alias("own_disc_common")))
 
 
-def coupon_attribute_sums(coupon_items: DataFrame, attribute_stats: DataFrame) -> DataFrame:
-    """Per coupon: mapping rows, and sum and non-NULL count of each attribute value."""
-    rows = coupon_items.select("coupon_id", "item_id").join(
-        attribute_stats.select("item_id", *ATTRIBUTE_VALUES), "item_id", "left")
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for v in ATTRIBUTE_VALUES:
-        aggs += [F.sum(v).alias(f"{v}_sum"), F.count(v).alias(f"{v}_nn")]
-    return rows.groupBy("coupon_id").agg(*aggs)
-
-
-def coupon_attribute_profile(coupon_items: DataFrame, attribute_stats: DataFrame) -> DataFrame:
+def coupon_attribute_profile(coupon_items: DataFrame, items: DataFrame) -> DataFrame:
     """Per coupon, strict means of category and brand price and discount over its mapping rows."""
-    sums = coupon_attribute_sums(coupon_items, attribute_stats)
-    return sums.select("coupon_id", *[
-        strict_mean_from_state(v, "n_rows").alias(f"{v}_coupon") for v in ATTRIBUTE_VALUES])
+    return coupon_summary(coupon_items, items.select("item_id", *ATTRIBUTE_VALUES)).select(
+        "coupon_id", *[_coupon_mean(v).alias(f"{v}_coupon") for v in ATTRIBUTE_VALUES])
 
 
-def customer_offer_profile(offers: DataFrame, coupon_items: DataFrame, attribute_stats: DataFrame,
+def customer_offer_profile(offers: DataFrame, coupons: DataFrame,
                            customer_col: str = "customer_id", coupon_col: str = "coupon_id") -> DataFrame:
     """Per customer, strict means over every (offer, mapping row) pair of the customer's offers.
 
-    Each offer contributes its coupon's per-coupon sums, so the offer-by-item
-    expansion is never built.  Customers whose offers have no mapped items get
-    NULLs.  ``customer_col`` and ``coupon_col`` name the offer columns used as
-    grouping key and as coupon id.
+    ``coupons`` is a :func:`coupon_summary`; each offer contributes its
+    coupon's sums, so the offer-by-item expansion is never built.  Customers
+    whose offers have no mapped items get NULLs.  ``customer_col`` and
+    ``coupon_col`` name the offer columns used as grouping key and as coupon id.
     """
-    sums = coupon_attribute_sums(coupon_items, attribute_stats)
     per_offer = (offers.select(F.col(customer_col).alias("_customer"), F.col(coupon_col).alias("coupon_id"))
-                 .join(sums, "coupon_id"))
+                 .join(coupons, "coupon_id"))
     aggs = [F.sum("n_rows").alias("n_rows")]
     for v in ATTRIBUTE_VALUES:
         aggs += [F.sum(f"{v}_sum").alias(f"{v}_sum"), F.sum(f"{v}_nn").alias(f"{v}_nn")]
@@ -96,20 +113,30 @@ def customer_offer_profile(offers: DataFrame, coupon_items: DataFrame, attribute
     customers = offers.select(F.col(customer_col).alias("_customer")).distinct()
     return customers.join(per_customer, "_customer", "left").select(
         F.col("_customer").alias(customer_col),
-        *[strict_mean_from_state(v, "n_rows").alias(f"{v}_custom") for v in ATTRIBUTE_VALUES])
+        *[_coupon_mean(v).alias(f"{v}_custom") for v in ATTRIBUTE_VALUES])
 
 
-def brand_type_counts(coupon_items: DataFrame, attribute_stats: DataFrame) -> DataFrame:
+def brand_type_counts(coupon_items: DataFrame, items: DataFrame) -> DataFrame:
     """Per coupon, distinct items of 'Local' and of 'Established' brands.
 
     Both counts are NULL if any distinct mapped item was never sold or has no brand type.
     """
-    rows = coupon_item_pairs(coupon_items).join(
-        attribute_stats.select("item_id", "brand_type"), "item_id", "left")
-    complete = all_present("brand_type")
-    return rows.groupBy("coupon_id").agg(
-        F.when(complete, F.count_if(F.col("brand_type") == "Local")).alias("local_type_count"),
-        F.when(complete, F.count_if(F.col("brand_type") == "Established")).alias("estab_type_count"))
+    summary = coupon_summary(coupon_items, items.select("item_id", "brand_type"))
+    complete = F.col("brand_type_nn") == F.col("n_items")
+    return summary.select("coupon_id", F.when(complete, F.col("local")).alias("local_type_count"),
+                          F.when(complete, F.col("estab")).alias("estab_type_count"))
+
+
+def coupon_features(coupons: DataFrame) -> DataFrame:
+    """All coupon-grain features of the offer table from one :func:`coupon_summary`."""
+    complete = F.col("brand_type_nn") == F.col("n_items")
+    return coupons.select(
+        "coupon_id",
+        _coupon_mean("item_price").alias("avg_price"), _coupon_mean("item_disc").alias("avg_disc"),
+        *[_coupon_mean(v).alias(f"{v}_coupon") for v in ATTRIBUTE_VALUES],
+        F.when(complete, F.col("local")).alias("local_type_count"),
+        F.when(complete, F.col("estab")).alias("estab_type_count"),
+        F.col("n_items").alias("count_item"))
 
 
 def monthly_discount_count(offers: DataFrame, typed_campaigns: DataFrame, month_discounts: DataFrame,

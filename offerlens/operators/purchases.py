@@ -1,12 +1,12 @@
 """Purchase-history operators.
 
 Most history features come from one pre-aggregate: purchase lines summed per
-(customer, item).  Map-side partial aggregation shrinks the raw lines before
-the shuffle, and the hot item that holds a large share of all lines (pump
-fuel) collapses to one row per buyer, so no later shuffle sees it as a skewed
-key.  Item, category, brand and customer rollups then merge those partial
-states.  Inside one query every consumer of the summary shares the same
-exchange, so the raw lines are shuffled once.
+(customer, item), optionally per month too.  Map-side partial aggregation
+shrinks the raw lines before the shuffle, and the hot item that holds a large
+share of all lines (pump fuel) collapses to one row per buyer, so no later
+shuffle sees it as a skewed key.  Item, category, brand and customer rollups
+then merge those partial states; the feature plan checkpoints the summary so
+the raw lines are read and shuffled once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.aggregates import (
-    count_distinct_null_as_value,
     merge_state,
     partial_state,
     strict_avg,
@@ -39,13 +38,38 @@ def discounted_lines(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("coupon_used", discount_flag())
 
 
-def customer_item_summary(transactions: DataFrame) -> DataFrame:
-    """Lines per (customer, item) with the partial states of every history measure."""
+def customer_item_summary(transactions: DataFrame, by_month: bool = False) -> DataFrame:
+    """Lines per (customer, item) with the partial states of every history measure.
+
+    With ``by_month`` the grain is (customer, item, calendar month of the
+    line), so one summary also serves the monthly features; lines whose date
+    is not a real day have a NULL month.
+    """
     aggs = [F.count(F.lit(1)).alias("n_lines")]
     for column, short in MEASURES.items():
         aggs += partial_state(column, short)
     aggs.append(F.count_if(F.col("coupon_discount") < 0).alias("disc_lines"))
-    return transactions.groupBy("customer_id", "item_id").agg(*aggs)
+    keys = ["customer_id", "item_id"]
+    if by_month:
+        transactions = transactions.withColumn("month", F.month(parse_ymd("date")))
+        keys.append("month")
+    return transactions.groupBy(*keys).agg(*aggs)
+
+
+def merge_months(summary: DataFrame) -> DataFrame:
+    """A (customer, item, month) summary merged to the (customer, item) grain."""
+    states = [c for c in summary.columns if c not in ("customer_id", "item_id", "month")]
+    return summary.groupBy("customer_id", "item_id").agg(*[F.sum(c).alias(c) for c in states])
+
+
+def month_discounts_from_summary(summary: DataFrame) -> DataFrame:
+    """customer_month_discounts computed from a (customer, item, month) summary."""
+    per_month = summary.groupBy("customer_id", "month").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("disc_nn").alias("disc_nn"),
+        F.sum("disc_lines").alias("disc_lines"))
+    return per_month.select(
+        "customer_id", "month", "n_lines",
+        F.when(F.col("disc_nn") == F.col("n_lines"), F.col("disc_lines")).alias("disc_lines"))
 
 
 def item_stats(summary: DataFrame) -> DataFrame:
@@ -129,38 +153,47 @@ def item_attribute_variants(summary: DataFrame, items: DataFrame) -> DataFrame:
     return with_item_attributes(sold, items, "brand", "brand_type", "category")
 
 
-def _attribute_stats(summary: DataFrame, items: DataFrame, attr: str, prefix: str) -> DataFrame:
-    """Per sold item: its attribute value and the strict means over that attribute's lines."""
-    per_item = (summary.groupBy("item_id")
-                .agg(F.sum("n_lines").alias("n_lines"), *merge_state("price"), *merge_state("disc")))
-    keyed = with_item_attributes(per_item, items, attr)
-    per_value = keyed.groupBy(attr).agg(
+def item_table(summary: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per sold item with every item-level value the features use.
+
+    Columns: item_id, n_lines, item_price and item_disc (strict means over the
+    item's lines), brand, brand_type and category from the item table (NULL
+    for unknown items), cat_price and cat_disc (strict means over all lines of
+    the item's category; NULL categories form one group, text compared
+    exactly) and brand_price and brand_disc (the same per brand).  The summary
+    is reduced to one row per item first; the category and brand means come
+    from that small table and join back NULL-safely.
+    """
+    per_item = summary.groupBy("item_id").agg(
         F.sum("n_lines").alias("n_lines"), *merge_state("price"), *merge_state("disc"))
-    means = per_value.select(
-        F.col(attr).alias("_value"),
-        strict_mean_from_state("price", "n_lines").alias(f"{prefix}_price"),
-        strict_mean_from_state("disc", "n_lines").alias(f"{prefix}_disc"))
-    return (keyed.select("item_id", attr)
-            .join(means, F.col(attr).eqNullSafe(F.col("_value")), "left")
-            .select("item_id", attr, f"{prefix}_price", f"{prefix}_disc"))
+    keyed = with_item_attributes(per_item, items, "brand", "brand_type", "category")
+
+    def means(attr: str, prefix: str) -> DataFrame:
+        per_value = keyed.groupBy(attr).agg(
+            F.sum("n_lines").alias("n_lines"), *merge_state("price"), *merge_state("disc"))
+        return per_value.select(
+            F.col(attr).alias(f"_{prefix}_key"),
+            strict_mean_from_state("price", "n_lines").alias(f"{prefix}_price"),
+            strict_mean_from_state("disc", "n_lines").alias(f"{prefix}_disc"))
+
+    cat, brand = means("category", "cat"), means("brand", "brand")
+    return (keyed
+            .join(cat, F.col("category").eqNullSafe(F.col("_cat_key")), "left")
+            .join(brand, F.col("brand").eqNullSafe(F.col("_brand_key")), "left")
+            .select("item_id", "n_lines",
+                    strict_mean_from_state("price", "n_lines").alias("item_price"),
+                    strict_mean_from_state("disc", "n_lines").alias("item_disc"),
+                    "brand", "brand_type", "category", "cat_price", "cat_disc", "brand_price", "brand_disc"))
 
 
 def category_stats(summary: DataFrame, items: DataFrame) -> DataFrame:
     """Per sold item, the strict mean price and discount over all lines of its category."""
-    return _attribute_stats(summary, items, "category", "cat")
+    return item_table(summary, items).select("item_id", "category", "cat_price", "cat_disc")
 
 
 def brand_stats(summary: DataFrame, items: DataFrame) -> DataFrame:
     """Per sold item, the strict mean price and discount over all lines of its brand."""
-    return _attribute_stats(summary, items, "brand", "brand")
-
-
-def item_attribute_stats(summary: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per sold item with its category and brand stats and its brand type."""
-    types = item_attribute_variants(summary, items).select("item_id", "brand_type")
-    return (category_stats(summary, items)
-            .join(brand_stats(summary, items), "item_id")
-            .join(types, "item_id"))
+    return item_table(summary, items).select("item_id", "brand", "brand_price", "brand_disc")
 
 
 def customer_item_sets(summary: DataFrame) -> DataFrame:
@@ -171,8 +204,8 @@ def customer_item_sets(summary: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "brand_stats", "category_stats", "count_distinct_null_as_value", "customer_brand_discount",
-    "customer_discount_count", "customer_history", "customer_item_sets", "customer_item_summary",
-    "customer_month_discounts", "discount_flag", "discounted_lines", "item_attribute_stats",
-    "item_attribute_variants", "item_stats",
+    "brand_stats", "category_stats", "customer_brand_discount", "customer_discount_count",
+    "customer_history", "customer_item_sets", "customer_item_summary", "customer_month_discounts",
+    "discount_flag", "discounted_lines", "item_attribute_variants", "item_stats", "item_table",
+    "merge_months", "month_discounts_from_summary",
 ]

@@ -19,24 +19,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.baskets import coupon_item_pairs, common_item_rows, offer_pairs
+from offerlens.operators.baskets import common_item_rows, offer_pairs
 from offerlens.operators.encoding import OFFER_ATTRIBUTES, add_frequencies
-from offerlens.operators.offers import enrich_offers, union_offers
+from offerlens.operators.offers import OFFER_COLUMNS, enrich_offers, union_offers
 from offerlens.operators.profiles import (
-    brand_type_counts,
     common_item_pair_profile,
-    coupon_attribute_profile,
-    coupon_price_profile,
+    coupon_features,
+    coupon_summary,
     customer_offer_profile,
 )
 from offerlens.operators.purchases import (
     customer_discount_count,
     customer_history,
     customer_item_summary,
-    customer_month_discounts,
-    item_attribute_stats,
-    item_stats,
+    item_table,
+    month_discounts_from_summary,
 )
+from offerlens.session import ensure_checkpoint_dir
 from offerlens.sources.tables import RawTables
 from offerlens.sources.typed import typed_campaigns
 
@@ -65,39 +64,47 @@ class FeatureInputs:
     enriched: DataFrame
     campaigns: DataFrame
     summary: DataFrame
-    item_stats: DataFrame
-    attribute_stats: DataFrame
+    items: DataFrame
+    coupons: DataFrame
     month_discounts: DataFrame
     common_rows: DataFrame
 
 
-def feature_inputs(tables: RawTables) -> FeatureInputs:
-    offers = union_offers(tables.train, tables.test)
+def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs:
+    """The shared intermediates of the feature plan.
+
+    The purchase lines are reduced once to a (customer, item, month) summary
+    and the offers are enriched once; with ``materialize`` both are
+    checkpointed to the shared folder.  Every history feature then reads the
+    small summary instead of rescanning the lines: Catalyst prunes each
+    consumer's columns differently, so without the checkpoint the consumers
+    would not share one exchange and the largest table would be scanned and
+    shuffled once per feature.
+    """
     campaigns = typed_campaigns(tables.campaigns)
-    summary = customer_item_summary(tables.transactions)
+    enriched = enrich_offers(union_offers(tables.train, tables.test), campaigns, tables.demographics)
+    monthly = customer_item_summary(tables.transactions, by_month=True)
+    if materialize:
+        ensure_checkpoint_dir(tables.transactions.sparkSession)
+        enriched = enriched.checkpoint(eager=True)
+        monthly = monthly.checkpoint(eager=True)
+    offers = enriched.select(*OFFER_COLUMNS)
+    # Every consumer sums partial states or tests existence, so month rows merge on their own.
+    summary = monthly
+    items = item_table(summary, tables.items)
     return FeatureInputs(
         offers=offers,
-        enriched=enrich_offers(offers, campaigns, tables.demographics),
+        enriched=enriched,
         campaigns=campaigns,
         summary=summary,
-        item_stats=item_stats(summary),
-        attribute_stats=item_attribute_stats(summary, tables.items),
-        month_discounts=customer_month_discounts(tables.transactions),
+        items=items,
+        coupons=coupon_summary(tables.coupon_items, items),
+        month_discounts=month_discounts_from_summary(monthly),
         common_rows=common_item_rows(offer_pairs(offers), tables.coupon_items,
                                      summary.select("customer_id", "item_id")),
     )
 
 
-def coupon_features(coupon_items: DataFrame, inputs: FeatureInputs) -> DataFrame:
-    """All coupon-grain features, one row per mapped coupon."""
-    counts = coupon_item_pairs(coupon_items).groupBy("coupon_id").agg(
-        F.count(F.lit(1)).alias("count_item"))
-    return (coupon_price_profile(coupon_items, inputs.item_stats)
-            .join(coupon_attribute_profile(coupon_items, inputs.attribute_stats), "coupon_id")
-            .join(brand_type_counts(coupon_items, inputs.attribute_stats), "coupon_id")
-            .join(counts, "coupon_id"))
-
-
 def customer_features(inputs: FeatureInputs, items: DataFrame) -> DataFrame:
     """History and discount-count features, one row per customer with purchases."""
     return customer_history(inputs.summary, items).join(
@@ -111,21 +118,21 @@ def feature_table(tables: RawTables, keys: str = "raw",
         raise ValueError("keys must be 'raw' or 'as_written'")
     inputs = inputs or feature_inputs(tables)
     base = add_frequencies(inputs.enriched, OFFER_ATTRIBUTES, "freq_", ID_COLUMNS)
-    coupons = coupon_features(tables.coupon_items, inputs)
+    coupons = coupon_features(inputs.coupons)
     price_cols = ["avg_price", "avg_disc", "local_type_count", "estab_type_count", "count_item"]
     attr_cols = ["cat_price_coupon", "cat_disc_coupon", "brand_price_coupon", "brand_disc_coupon"]
     customers = customer_features(inputs, tables.items)
     history_cols = ["past_price", "past_disc", "past_quant", "past_odisc", "past_brand",
                     "past_discperbrand"]
     custom_cols = ["cat_price_custom", "cat_disc_custom", "brand_price_custom", "brand_disc_custom"]
-    pairs = common_item_pair_profile(inputs.common_rows, inputs.item_stats)
+    pairs = common_item_pair_profile(inputs.common_rows, inputs.items)
 
     if keys == "raw":
         coupon_key, customer_key = "coupon_id", "customer_id"
         out = base.join(coupons.select("coupon_id", *price_cols, *attr_cols), "coupon_id", "left")
         out = out.join(customers.select("customer_id", *history_cols, "disc_count_custom"),
                        "customer_id", "left")
-        profile = customer_offer_profile(inputs.offers, tables.coupon_items, inputs.attribute_stats)
+        profile = customer_offer_profile(inputs.offers, inputs.coupons)
         out = out.join(profile, "customer_id", "left")
     else:
         coupon_key, customer_key = "freq_coupon_id", "freq_customer_id"
@@ -135,8 +142,8 @@ def feature_table(tables: RawTables, keys: str = "raw",
         out = out.join(by_freq_coupon, coupon_key, "left")
         by_freq_customer = customers.select(F.col("customer_id").alias(customer_key), "disc_count_custom")
         out = out.join(by_freq_customer, customer_key, "left")
-        profile = customer_offer_profile(base, tables.coupon_items, inputs.attribute_stats,
-                                         customer_col=customer_key, coupon_col=coupon_key)
+        profile = customer_offer_profile(base, inputs.coupons, customer_col=customer_key,
+                                         coupon_col=coupon_key)
         out = out.join(profile, customer_key, "left")
 
     out = out.join(pairs, ["coupon_id", "customer_id"], "left")

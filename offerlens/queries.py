@@ -177,21 +177,20 @@ def brand_stats(spark: SparkSession, folder: str) -> DataFrame:
 def coupon_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
     """cat_*_coupon and brand_*_coupon per coupon."""
     t = read_tables(spark, folder)
-    return profiles.coupon_attribute_profile(
-        t.coupon_items, purchases.item_attribute_stats(_summary(t), t.items))
+    return profiles.coupon_attribute_profile(t.coupon_items, purchases.item_table(_summary(t), t.items))
 
 
 def customer_offer_profile(spark: SparkSession, folder: str) -> DataFrame:
     """cat_*_custom and brand_*_custom per offered customer."""
     t = read_tables(spark, folder)
-    return profiles.customer_offer_profile(
-        _offers(t), t.coupon_items, purchases.item_attribute_stats(_summary(t), t.items))
+    coupons = profiles.coupon_summary(t.coupon_items, purchases.item_table(_summary(t), t.items))
+    return profiles.customer_offer_profile(_offers(t), coupons)
 
 
 def brand_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Local and established distinct items per coupon."""
     t = read_tables(spark, folder)
-    return profiles.brand_type_counts(t.coupon_items, purchases.item_attribute_stats(_summary(t), t.items))
+    return profiles.brand_type_counts(t.coupon_items, purchases.item_table(_summary(t), t.items))
 
 
 # Customer history
