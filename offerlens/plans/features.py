@@ -117,7 +117,12 @@ def feature_table(tables: RawTables, keys: str = "raw",
     if keys not in ("raw", "as_written"):
         raise ValueError("keys must be 'raw' or 'as_written'")
     inputs = inputs or feature_inputs(tables)
-    base = add_frequencies(inputs.enriched, OFFER_ATTRIBUTES, "freq_", ID_COLUMNS)
+    # Id frequencies are joined together with the other features of the same key, so the
+    # offers are shuffled once per key; the other seven frequencies join small count tables.
+    others = [c for c in OFFER_ATTRIBUTES if c not in ("coupon_id", "customer_id")]
+    base = add_frequencies(inputs.enriched, others, "freq_", ID_COLUMNS)
+    coupon_freq = inputs.offers.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("freq_coupon_id"))
+    customer_freq = inputs.offers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("freq_customer_id"))
     coupons = coupon_features(inputs.coupons)
     price_cols = ["avg_price", "avg_disc", "local_type_count", "estab_type_count", "count_item"]
     attr_cols = ["cat_price_coupon", "cat_disc_coupon", "brand_price_coupon", "brand_disc_coupon"]
@@ -129,22 +134,26 @@ def feature_table(tables: RawTables, keys: str = "raw",
 
     if keys == "raw":
         coupon_key, customer_key = "coupon_id", "customer_id"
-        out = base.join(coupons.select("coupon_id", *price_cols, *attr_cols), "coupon_id", "left")
-        out = out.join(customers.select("customer_id", *history_cols, "disc_count_custom"),
-                       "customer_id", "left")
+        coupon_side = coupon_freq.join(coupons.select("coupon_id", *price_cols, *attr_cols), "coupon_id", "left")
         profile = customer_offer_profile(inputs.offers, inputs.coupons)
-        out = out.join(profile, "customer_id", "left")
+        customer_side = (customer_freq
+                         .join(customers.select("customer_id", *history_cols, "disc_count_custom"),
+                               "customer_id", "left")
+                         .join(profile, "customer_id", "left"))
+        out = base.join(coupon_side, "coupon_id", "left").join(customer_side, "customer_id", "left")
     else:
         coupon_key, customer_key = "freq_coupon_id", "freq_customer_id"
-        out = base.join(coupons.select("coupon_id", *price_cols), "coupon_id", "left")
-        out = out.join(customers.select("customer_id", *history_cols), "customer_id", "left")
+        coupon_side = coupon_freq.join(coupons.select("coupon_id", *price_cols), "coupon_id", "left")
+        customer_side = customer_freq.join(customers.select("customer_id", *history_cols), "customer_id", "left")
+        out = base.join(coupon_side, "coupon_id", "left").join(customer_side, "customer_id", "left")
         by_freq_coupon = coupons.select(F.col("coupon_id").alias(coupon_key), *attr_cols)
         out = out.join(by_freq_coupon, coupon_key, "left")
-        by_freq_customer = customers.select(F.col("customer_id").alias(customer_key), "disc_count_custom")
-        out = out.join(by_freq_customer, customer_key, "left")
-        profile = customer_offer_profile(base, inputs.coupons, customer_col=customer_key,
+        keyed = inputs.offers.join(coupon_freq, "coupon_id").join(customer_freq, "customer_id")
+        profile = customer_offer_profile(keyed, inputs.coupons, customer_col=customer_key,
                                          coupon_col=coupon_key)
-        out = out.join(profile, customer_key, "left")
+        by_freq_customer = (customers.select(F.col("customer_id").alias(customer_key), "disc_count_custom")
+                            .join(profile, customer_key, "full"))
+        out = out.join(by_freq_customer, customer_key, "left")
 
     out = out.join(pairs, ["coupon_id", "customer_id"], "left")
     # The campaign's end month, then the customer's discounted lines in that month of any year;
