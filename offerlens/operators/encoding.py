@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlens.functions.ranking import row_numbers
 
@@ -60,10 +61,29 @@ def frequency_encode(df: DataFrame, cols: list[str], keep: list[str] | None = No
     return freq.select(*(keep or []), *[F.col(f"_freq_{c}").alias(c) for c in cols])
 
 
-def label_encode_column(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-NULL values of ``col`` with their 1-based code in ascending value order."""
-    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    return row_numbers(values, [col], name="_code")
+def _is_integral(dtype: T.DataType) -> bool:
+    return isinstance(dtype, T.ByteType | T.ShortType | T.IntegerType | T.LongType)
+
+
+def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column, num, text, code): every column's distinct non-NULL values numbered 1..K in order.
+
+    All columns are handled in one pass: each value goes to a number slot
+    (integral columns, ordered by value) or a text slot (everything else as
+    text, ordered by code point), and one distributed row number per column
+    gives the codes.
+    """
+    slots = []
+    for c in cols:
+        integral = _is_integral(df.schema[c].dataType)
+        slots.append(F.struct(
+            F.lit(c).alias("column"),
+            (F.col(c).cast("long") if integral else F.lit(None).cast("long")).alias("num"),
+            (F.lit(None).cast("string") if integral else F.col(c).cast("string")).alias("text")))
+    values = (df.select(F.explode(F.array(*slots)).alias("v")).select("v.*")
+              .filter(F.col("num").isNotNull() | F.col("text").isNotNull())
+              .distinct())
+    return row_numbers(values, ["num", "text"], ["column"], name="code")
 
 
 def label_encode(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -71,9 +91,12 @@ def label_encode(df: DataFrame, cols: list[str], keep: list[str] | None = None)
 
     Text sorts by code point (Spark compares UTF-8 bytes), numbers by value.
     """
+    codes = label_codes(df, cols)
     out = df
     for c in cols:
-        codes = label_encode_column(df, c).select(F.col(c).alias(f"_v_{c}"),
-                                                  F.col("_code").alias(f"_c_{c}"))
-        out = out.join(codes, F.col(c) == F.col(f"_v_{c}"), "left")
+        slot = "num" if _is_integral(df.schema[c].dataType) else "text"
+        table = codes.filter(F.col("column") == c).select(
+            F.col(slot).alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
+        key = F.col(c).cast("long") if slot == "num" else F.col(c).cast("string")
+        out = out.join(table, key == F.col(f"_v_{c}"), "left")
     return out.select(*(keep or []), *[F.col(f"_c_{c}").cast("int").alias(c) for c in cols])

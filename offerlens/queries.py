@@ -387,8 +387,8 @@ def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame
 # Redemption models
 
 def _trained(spark: SparkSession, folder: str, params: model.BoostingParams | None = None):
-    features = feature_plan.feature_table(read_tables(spark, folder))
-    return model.train_folds(spark, folder, features, params)
+    return model.train_folds(spark, folder, lambda: feature_plan.feature_table(read_tables(spark, folder)),
+                             params)
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
