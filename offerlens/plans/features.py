@@ -35,7 +35,7 @@ from offerlens.operators.purchases import (
     item_table,
     month_discounts_from_summary,
 )
-from offerlens.session import ensure_checkpoint_dir
+from offerlens.session import materialize as write_table
 from offerlens.sources.tables import RawTables
 from offerlens.sources.typed import typed_campaigns
 
@@ -74,10 +74,10 @@ def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs
     """The shared intermediates of the feature plan.
 
     The purchase lines are reduced once to a (customer, item, month) summary
-    and the offers are enriched once; with ``materialize`` both are
-    checkpointed to the shared folder.  Every history feature then reads the
+    and the offers are enriched once; with ``materialize`` both are written
+    as parquet tables to the shared folder and read back.  Every history feature then reads the
     small summary instead of rescanning the lines: Catalyst prunes each
-    consumer's columns differently, so without the checkpoint the consumers
+    consumer's columns differently, so without the written tables the consumers
     would not share one exchange and the largest table would be scanned and
     shuffled once per feature.
     """
@@ -85,9 +85,8 @@ def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs
     enriched = enrich_offers(union_offers(tables.train, tables.test), campaigns, tables.demographics)
     monthly = customer_item_summary(tables.transactions, by_month=True)
     if materialize:
-        ensure_checkpoint_dir(tables.transactions.sparkSession)
-        enriched = enriched.checkpoint(eager=True)
-        monthly = monthly.checkpoint(eager=True)
+        enriched = write_table(enriched, "enriched_offers")
+        monthly = write_table(monthly, "purchase_summary")
     offers = enriched.select(*OFFER_COLUMNS)
     # Every consumer sums partial states or tests existence, so month rows merge on their own.
     summary = monthly

@@ -73,3 +73,16 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df, *parts: str):
+    """Write ``df`` as a parquet table below the shared folder and return it read back.
+
+    This cuts the lineage like a checkpoint, and the table reads back with
+    column pruning, filter pushdown and real size statistics, so the planner
+    can still decide broadcasts from measured sizes.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "tables", *parts, unique=True)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
