@@ -18,12 +18,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings every job relies on: adaptive execution to re-plan joins from
-# measured sizes and split skewed partitions, UTC dates, ANSI-safe parsing.
+# measured sizes, coalesce small shuffle partitions toward the advisory size and
+# split skewed ones, UTC dates, Arrow for the few pandas steps.  Input splits of
+# 256 MB keep the task count of a very large scan manageable.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
