@@ -94,3 +94,60 @@ def common_item_counts(offers: DataFrame, common_rows: DataFrame) -> DataFrame:
     counts = common_rows.groupBy("coupon_id", "customer_id").agg(F.count(F.lit(1)).alias("n_common"))
     return (offers.join(counts, ["coupon_id", "customer_id"], "left")
             .withColumn("n_common", F.coalesce("n_common", F.lit(0)).cast("long")))
+
+
+def category_key(category: str = "category"):
+    """Category text folded for matching: blanks trimmed and lower-cased; empty text or NULL is no category."""
+    folded = F.lower(F.trim(F.col(category)))
+    return F.when(folded != "", folded)
+
+
+def customer_coupon_affinity(offers: DataFrame, coupon_items: DataFrame, summary: DataFrame,
+                             items: DataFrame) -> DataFrame:
+    """Per offer, the share of the customer's purchase lines in the coupon's item categories.
+
+    A basket-overlap signal at category rather than item grain: a customer who
+    never bought a coupon item may still buy a lot in its departments.
+    Categories match after :func:`category_key` folding; lines of items with
+    no category (or absent from the item table) count in the customer's total
+    but never match.  ``summary`` holds (customer_id, item_id, n_lines).
+
+    The lines are reduced to (customer, category) counts, bounded by the
+    number of categories per customer, and each distinct (coupon, customer)
+    pair is expanded only over its coupon's categories, so neither a popular
+    coupon nor a heavy buyer multiplies the purchase lines.
+    Output: id, is_train, campaign_id, coupon_id, customer_id,
+    n_coupon_categories, n_shared_categories, n_lines, n_category_lines, affinity
+    (NULL when the customer has no purchase lines).
+    """
+    keys = items.select("item_id", category_key().alias("cat_key"))
+    per_category = (summary.select("customer_id", "item_id", "n_lines")
+                    .join(keys, "item_id", "left")
+                    .groupBy("customer_id", "cat_key").agg(F.sum("n_lines").alias("n_lines")))
+    totals = per_category.groupBy("customer_id").agg(F.sum("n_lines").alias("n_lines"))
+    coupon_categories = (coupon_item_pairs(coupon_items).join(keys, "item_id")
+                         .filter(F.col("cat_key").isNotNull())
+                         .select("coupon_id", "cat_key").distinct())
+    n_categories = coupon_categories.groupBy("coupon_id").agg(
+        F.count(F.lit(1)).alias("n_coupon_categories"))
+    shared = (offer_pairs(offers).join(coupon_categories, "coupon_id")
+              .join(per_category.filter(F.col("cat_key").isNotNull())
+                    .withColumnRenamed("n_lines", "n_category_lines"),
+                    ["customer_id", "cat_key"])
+              .groupBy("coupon_id", "customer_id")
+              .agg(F.count(F.lit(1)).alias("n_shared_categories"),
+                   F.sum("n_category_lines").alias("n_category_lines")))
+    pair_stats = (offer_pairs(offers)
+                  .join(n_categories, "coupon_id", "left")
+                  .join(totals, "customer_id", "left")
+                  .join(shared, ["coupon_id", "customer_id"], "left"))
+    zero = F.lit(0).cast("long")
+    n_lines = F.coalesce("n_lines", zero)
+    n_category_lines = F.coalesce("n_category_lines", zero)
+    return (offers.select("id", "is_train", "campaign_id", "coupon_id", "customer_id")
+            .join(pair_stats, ["coupon_id", "customer_id"], "left")
+            .select("id", "is_train", "campaign_id", "coupon_id", "customer_id",
+                    F.coalesce("n_coupon_categories", zero).alias("n_coupon_categories"),
+                    F.coalesce("n_shared_categories", zero).alias("n_shared_categories"),
+                    n_lines.alias("n_lines"), n_category_lines.alias("n_category_lines"),
+                    F.when(n_lines > 0, n_category_lines / n_lines).alias("affinity")))

@@ -117,3 +117,49 @@ def coupon_reach(coupon_items: DataFrame, summary: DataFrame) -> DataFrame:
             .select("coupon_id", "n_items",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                       for c in ["n_sold_items", "n_buyers", "n_lines"]]))
+
+
+def campaign_lift_by_type(offers: DataFrame, typed_campaigns: DataFrame, typed_lines: DataFrame) -> DataFrame:
+    """Redemption rate and discounted-line share by campaign type and calendar month of the campaign start.
+
+    Compares X and Y campaigns.  Per campaign: train and test offers,
+    redemptions, and the purchase lines its offered customers (train or test)
+    made from its start day to its end day inclusive, with how many carried a
+    coupon discount (a NULL discount counts as not discounted).  Campaigns
+    then roll up to (campaign_type, campaign_month); a campaign absent from the
+    campaign table, or one with an unreadable start, lands in the NULL group.
+
+    The lines are reduced to (customer, day) counts first, so each customer
+    contributes at most one row per calendar day to the date-range join, which
+    is an equi-join on customer with the window as a filter.
+    """
+    camps = typed_campaigns.select("campaign_id", "campaign_type", "start_date", "end_date")
+    per_campaign = offers.groupBy("campaign_id").agg(
+        F.count_if(F.col("is_train")).alias("n_train_offers"),
+        F.count_if(~F.col("is_train")).alias("n_test_offers"),
+        _redeemed().alias("n_redeemed"))
+    daily = (typed_lines.filter(F.col("date").isNotNull())
+             .groupBy("customer_id", F.col("date").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_lines"),
+                  F.count_if(F.col("coupon_discount") < 0).alias("n_discounted")))
+    targeted = (offers.select("campaign_id", "customer_id").distinct()
+                .join(camps.select("campaign_id", "start_date", "end_date"), "campaign_id"))
+    in_window = (targeted.join(daily, "customer_id")
+                 .filter(F.col("day").between(F.col("start_date"), F.col("end_date")))
+                 .groupBy("campaign_id")
+                 .agg(F.sum("n_lines").alias("n_window_lines"),
+                      F.sum("n_discounted").alias("n_discounted_lines")))
+    campaigns = (camps.join(per_campaign, "campaign_id", "full")
+                 .join(in_window, "campaign_id", "left"))
+    zero = F.lit(0).cast("long")
+    totals = [F.sum(F.coalesce(c, zero)).alias(c) for c in
+              ["n_train_offers", "n_test_offers", "n_redeemed", "n_window_lines", "n_discounted_lines"]]
+    rolled = campaigns.groupBy("campaign_type", F.trunc("start_date", "month").alias("campaign_month")).agg(
+        F.count(F.lit(1)).alias("n_campaigns"), *totals)
+    return rolled.select(
+        "campaign_type", "campaign_month", "n_campaigns", "n_train_offers", "n_test_offers", "n_redeemed",
+        F.when(F.col("n_train_offers") > 0, F.col("n_redeemed") / F.col("n_train_offers"))
+        .alias("redemption_rate"),
+        "n_window_lines", "n_discounted_lines",
+        F.when(F.col("n_window_lines") > 0, F.col("n_discounted_lines") / F.col("n_window_lines"))
+        .alias("discounted_share"))

@@ -345,6 +345,19 @@ def coupon_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reports.coupon_reach(t.coupon_items, _summary(t))
 
 
+def customer_coupon_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offer, the share of the customer's purchase lines in the coupon's item categories."""
+    t = read_tables(spark, folder)
+    return baskets.customer_coupon_affinity(_offers(t), t.coupon_items, _summary(t), t.items)
+
+
+def campaign_lift_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Redemption rate and in-campaign discounted-line share by campaign type and start month."""
+    t = read_tables(spark, folder)
+    return reports.campaign_lift_by_type(_offers(t), type_campaigns(t.campaigns),
+                                         type_transactions(t.transactions))
+
+
 def discount_signal_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of the customer's discounted-line count against redemption, per campaign and overall."""
     t = read_tables(spark, folder)
@@ -442,6 +455,11 @@ def campaign_cv_auc(spark: SparkSession, folder: str) -> DataFrame:
                         ["campaign_id"])
 
 
+def fold_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fold model: splits, total split gain and gain share of each of the 33 features."""
+    return model.feature_importance(_trained(spark, folder))
+
+
 # Streams
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -1000,3 +1018,46 @@ SELECT day, item_id, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS quant
        CASE WHEN count(coupon_discount) = count(*) THEN sum(coupon_discount) END AS coupon_discount
 FROM tx WHERE day IS NOT NULL
 GROUP BY day, item_id"""
+
+CUSTOMER_COUPON_AFFINITY_SQL = f"""WITH {_OFFERS},
+keys AS (SELECT item_id, nullif(lower(trim(category)), '') AS cat_key FROM item_data),
+lines AS (SELECT t.customer_id, k.cat_key FROM customer_transactions t LEFT JOIN keys k USING (item_id)),
+ccat AS (SELECT DISTINCT m.coupon_id, k.cat_key FROM coupon_item_mapping m JOIN keys k USING (item_id)
+         WHERE k.cat_key IS NOT NULL),
+pairs AS (SELECT DISTINCT coupon_id, customer_id FROM offers),
+matched AS (
+  SELECT p.coupon_id, p.customer_id, count(*) AS n_category_lines, count(DISTINCT c.cat_key) AS n_shared
+  FROM pairs p JOIN ccat c USING (coupon_id)
+  JOIN lines l ON l.customer_id = p.customer_id AND l.cat_key = c.cat_key
+  GROUP BY p.coupon_id, p.customer_id),
+totals AS (SELECT customer_id, count(*) AS n_lines FROM lines GROUP BY customer_id),
+ncat AS (SELECT coupon_id, count(*) AS n FROM ccat GROUP BY coupon_id)
+SELECT o.id, o.is_train, o.campaign_id, o.coupon_id, o.customer_id,
+       coalesce(ncat.n, 0) AS n_coupon_categories, coalesce(m.n_shared, 0) AS n_shared_categories,
+       coalesce(t.n_lines, 0) AS n_lines, coalesce(m.n_category_lines, 0) AS n_category_lines,
+       CASE WHEN coalesce(t.n_lines, 0) > 0 THEN coalesce(m.n_category_lines, 0) / t.n_lines END AS affinity
+FROM offers o LEFT JOIN ncat USING (coupon_id) LEFT JOIN totals t USING (customer_id)
+LEFT JOIN matched m USING (coupon_id, customer_id)"""
+
+CAMPAIGN_LIFT_BY_TYPE_SQL = f"""WITH {_TX}, {_OFFERS}, {_CAMP},
+per_campaign AS (
+  SELECT campaign_id, count(*) FILTER (WHERE is_train) AS n_train, count(*) FILTER (WHERE NOT is_train) AS n_test,
+         count(*) FILTER (WHERE redemption_status = 1) AS n_redeemed
+  FROM offers GROUP BY campaign_id),
+targeted AS (SELECT DISTINCT campaign_id, customer_id FROM offers),
+in_window AS (
+  SELECT g.campaign_id, count(*) AS n_lines, count(*) FILTER (WHERE t.coupon_discount < 0) AS n_disc
+  FROM targeted g JOIN camp c USING (campaign_id) JOIN tx t ON t.customer_id = g.customer_id
+  WHERE t.day BETWEEN c.start_date AND c.end_date
+  GROUP BY g.campaign_id),
+campaigns AS (
+  SELECT c.campaign_type, c.start_date, coalesce(p.n_train, 0) AS n_train, coalesce(p.n_test, 0) AS n_test,
+         coalesce(p.n_redeemed, 0) AS n_redeemed, coalesce(w.n_lines, 0) AS n_lines,
+         coalesce(w.n_disc, 0) AS n_disc
+  FROM camp c FULL JOIN per_campaign p USING (campaign_id) LEFT JOIN in_window w USING (campaign_id))
+SELECT campaign_type, date_trunc('month', start_date) AS campaign_month, count(*) AS n_campaigns,
+       sum(n_train) AS n_train_offers, sum(n_test) AS n_test_offers, sum(n_redeemed) AS n_redeemed,
+       CASE WHEN sum(n_train) > 0 THEN sum(n_redeemed) / sum(n_train) END AS redemption_rate,
+       sum(n_lines) AS n_window_lines, sum(n_disc) AS n_discounted_lines,
+       CASE WHEN sum(n_lines) > 0 THEN sum(n_disc) / sum(n_lines) END AS discounted_share
+FROM campaigns GROUP BY campaign_type, date_trunc('month', start_date)"""
