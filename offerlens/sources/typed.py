@@ -104,17 +104,14 @@ def input_validation_report(tables: RawTables) -> DataFrame:
     known_items = tables.items.select("item_id", F.lit(True).alias("_known"))
     # Lines per item first, so the item lookup touches one row per item.
     lines_per_item = tx.groupBy("item_id").count().join(known_items, "item_id", "left")
-    tx_row = (tx.agg(F.count_if(parse_ymd("date").isNull()).alias("bad_date"),
-                     F.count_if(F.col("coupon_discount").isNull() | F.col("other_discount").isNull())
-                     .alias("null_discount"))
-              .crossJoin(lines_per_item.agg(
-                  F.sum(F.when(F.col("_known").isNull(), F.col("count")).otherwise(0))
-                  .alias("unknown_item")))
-              .crossJoin(_repeat_rows(tx)))
+    tx_row = tx.agg(F.count_if(parse_ymd("date").isNull()).alias("bad_date"),
+                    F.count_if(F.col("coupon_discount").isNull() | F.col("other_discount").isNull())
+                    .alias("null_discount"))
+    unknown_lines = lines_per_item.agg(
+        F.sum(F.when(F.col("_known").isNull(), F.col("count")).otherwise(0)).alias("unknown_item"))
     mapping = tables.coupon_items
-    map_row = (_repeat_rows(mapping)
-               .crossJoin(mapping.join(known_items, "item_id", "left")
-                          .agg(F.count_if(F.col("_known").isNull()).alias("unknown_item"))))
+    unknown_mapped = (mapping.join(known_items, "item_id", "left")
+                      .agg(F.count_if(F.col("_known").isNull()).alias("unknown_item")))
     item_row = tables.items.agg(F.count_if(
         F.col("category").isNull() | (F.trim("category") == "")).alias("missing_category"))
     camp_row = tables.campaigns.agg(F.count_if(
@@ -122,9 +119,11 @@ def input_validation_report(tables: RawTables) -> DataFrame:
         | parse_dmy_two_digit_year("end_date").isNull()).alias("bad_date"))
     offer_checks = ["unknown_campaign", "unmapped_coupon", "no_demographics", "no_purchases"]
     parts = [
-        _checks("customer_transactions", tx_row,
-                ["bad_date", "null_discount", "unknown_item", "repeat_row"]),
-        _checks("coupon_item_mapping", map_row, ["repeat_row", "unknown_item"]),
+        _checks("customer_transactions", tx_row, ["bad_date", "null_discount"]),
+        _checks("customer_transactions", unknown_lines, ["unknown_item"]),
+        _checks("customer_transactions", _repeat_rows(tx), ["repeat_row"]),
+        _checks("coupon_item_mapping", _repeat_rows(mapping), ["repeat_row"]),
+        _checks("coupon_item_mapping", unknown_mapped, ["unknown_item"]),
         _checks("item_data", item_row, ["missing_category"]),
         _checks("campaign_data", camp_row, ["bad_date"]),
         _checks("train_offers", _offer_checks(tables.train, tables), offer_checks),
