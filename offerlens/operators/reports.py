@@ -163,3 +163,21 @@ def campaign_lift_by_type(offers: DataFrame, typed_campaigns: DataFrame, typed_l
         "n_window_lines", "n_discounted_lines",
         F.when(F.col("n_window_lines") > 0, F.col("n_discounted_lines") / F.col("n_window_lines"))
         .alias("discounted_share"))
+
+
+def redemption_by_affinity_band(affinity: DataFrame, train: DataFrame, bands: int = 10) -> DataFrame:
+    """Redemption rate of train offers by band of category affinity.
+
+    Band ``b`` holds affinities in [(b-1)/bands, b/bands), with 1.0 in the top
+    band; offers to customers without purchases (NULL affinity) form the NULL
+    band.  ``affinity`` is the per-offer output of
+    :func:`offerlens.operators.baskets.customer_coupon_affinity`.
+    """
+    # least() skips NULLs, so the NULL band is kept explicitly.
+    band = F.when(F.col("affinity").isNotNull(),
+                  F.least(F.floor(F.col("affinity") * bands) + 1, F.lit(bands))).cast("int")
+    labelled = affinity.filter(F.col("is_train")).join(train.select("id", "redemption_status"), "id")
+    return (labelled.groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("n_offers"), _redeemed().alias("n_redeemed"),
+                 F.avg("affinity").alias("mean_affinity"))
+            .withColumn("rate", F.col("n_redeemed") / F.col("n_offers")))

@@ -75,7 +75,8 @@ def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs
 
     The purchase lines are reduced once to a (customer, item, month) summary
     and the offers are enriched once; with ``materialize`` both are written
-    as parquet tables to the shared folder and read back.  Every history feature then reads the
+    as parquet tables to the shared folder and read back, as are the item
+    table and the per-coupon summary built from them.  Every history feature then reads the
     small summary instead of rescanning the lines: Catalyst prunes each
     consumer's columns differently, so without the written tables the consumers
     would not share one exchange and the largest table would be scanned and
@@ -91,13 +92,19 @@ def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs
     # Every consumer sums partial states or tests existence, so month rows merge on their own.
     summary = monthly
     items = item_table(summary, tables.items)
+    coupons = coupon_summary(tables.coupon_items, items)
+    if materialize:
+        # One row per sold item and per coupon: small, and each is read by several features,
+        # which would otherwise each rebuild it from the summary with their own pruning.
+        items = write_table(items, "item_table")
+        coupons = write_table(coupons, "coupon_summary")
     return FeatureInputs(
         offers=offers,
         enriched=enriched,
         campaigns=campaigns,
         summary=summary,
         items=items,
-        coupons=coupon_summary(tables.coupon_items, items),
+        coupons=coupons,
         month_discounts=month_discounts_from_summary(monthly),
         common_rows=common_item_rows(offer_pairs(offers), tables.coupon_items,
                                      summary.select("customer_id", "item_id")),

@@ -358,6 +358,14 @@ def campaign_lift_by_type(spark: SparkSession, folder: str) -> DataFrame:
                                          type_transactions(t.transactions))
 
 
+def redemption_by_affinity_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Train redemption rate by band of the offer's category affinity."""
+    t = read_tables(spark, folder)
+    train = _offers(t).filter(F.col("is_train"))
+    affinity = baskets.customer_coupon_affinity(train, t.coupon_items, _summary(t), t.items)
+    return reports.redemption_by_affinity_band(affinity, t.train)
+
+
 def discount_signal_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of the customer's discounted-line count against redemption, per campaign and overall."""
     t = read_tables(spark, folder)
@@ -1061,3 +1069,12 @@ SELECT campaign_type, date_trunc('month', start_date) AS campaign_month, count(*
        sum(n_lines) AS n_window_lines, sum(n_disc) AS n_discounted_lines,
        CASE WHEN sum(n_lines) > 0 THEN sum(n_disc) / sum(n_lines) END AS discounted_share
 FROM campaigns GROUP BY campaign_type, date_trunc('month', start_date)"""
+
+REDEMPTION_BY_AFFINITY_BAND_SQL = f"""WITH a AS ({CUSTOMER_COUPON_AFFINITY_SQL})
+SELECT CASE WHEN a.affinity IS NOT NULL THEN CAST(least(floor(a.affinity * 10) + 1, 10) AS INTEGER) END AS band,
+       count(*) AS n_offers,
+       count(*) FILTER (WHERE o.redemption_status = 1) AS n_redeemed, avg(a.affinity) AS mean_affinity,
+       count(*) FILTER (WHERE o.redemption_status = 1) / count(*) AS rate
+FROM a JOIN train_offers o USING (id)
+WHERE a.is_train
+GROUP BY 1"""

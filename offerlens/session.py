@@ -4,7 +4,8 @@ Jobs that persist something (stored tables, fold models, stream checkpoints,
 lineage cuts) write below the folder the cluster names in
 ``spark.checkpoint.dir``.  On a cluster that folder is shared storage that
 outlives any executor; the library only sets its own where the session has
-none, which is the case in local test sessions.
+none, which is the case in local test sessions; there it uses one stable
+folder under the system temporary folder.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_FOLDER = "offerlens-checkpoints"
 
 # Settings every job relies on: adaptive execution to re-plan joins from
 # measured sizes, coalesce small shuffle partitions toward the advisory size and
@@ -61,7 +63,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name shared storage on a cluster")
-        path = tempfile.mkdtemp(prefix="offerlens-ckpt-")
+        # One stable folder per machine, so stored fold models (keyed by their
+        # inputs and parameters) are reused by later local sessions; every other
+        # job writes below a fresh run id inside it.
+        path = os.path.join(tempfile.gettempdir(), LOCAL_CHECKPOINT_FOLDER)
+        os.makedirs(path, exist_ok=True)
         spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)

@@ -15,7 +15,7 @@ import pytest
 from offerlens.operators.baskets import category_key, customer_coupon_affinity
 from offerlens.operators.offers import union_offers
 from offerlens.operators.purchases import customer_item_summary
-from offerlens.operators.reports import campaign_lift_by_type
+from offerlens.operators.reports import campaign_lift_by_type, redemption_by_affinity_band
 from offerlens.schemas import CAMPAIGNS, COUPON_ITEMS, ITEMS, TEST_OFFERS, TRAIN_OFFERS, TRANSACTIONS
 from offerlens.sources.typed import typed_campaigns, typed_transactions
 
@@ -65,6 +65,15 @@ def test_affinity_per_offer(spark, offers, lines):
     }
 
 
+def test_redemption_by_affinity_band(spark, offers, lines):
+    affinity = customer_coupon_affinity(offers, spark.createDataFrame(MAPPING_ROWS, COUPON_ITEMS),
+                                        customer_item_summary(lines), spark.createDataFrame(ITEM_ROWS, ITEMS))
+    got = redemption_by_affinity_band(affinity, spark.createDataFrame(TRAIN, TRAIN_OFFERS))
+    rows = {r["band"]: (r["n_offers"], r["n_redeemed"], r["mean_affinity"], r["rate"]) for r in got.collect()}
+    # The test offer (id 5) is left out; customers without purchases form the NULL band.
+    assert rows == {7: (1, 1, 0.6, 1.0), 1: (2, 0, 0.0, 0.0), None: (2, 1, None, 0.5)}
+
+
 def test_campaign_lift_by_type(spark, offers, lines):
     got = campaign_lift_by_type(offers, typed_campaigns(spark.createDataFrame(CAMPAIGN_ROWS, CAMPAIGNS)),
                                 typed_transactions(lines))
