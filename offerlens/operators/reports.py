@@ -181,3 +181,21 @@ def redemption_by_affinity_band(affinity: DataFrame, train: DataFrame, bands: in
             .agg(F.count(F.lit(1)).alias("n_offers"), _redeemed().alias("n_redeemed"),
                  F.avg("affinity").alias("mean_affinity"))
             .withColumn("rate", F.col("n_redeemed") / F.col("n_offers")))
+
+
+def affinity_drift_by_campaign_type(affinity: DataFrame, typed_campaigns: DataFrame) -> DataFrame:
+    """Category affinity of train against test offers, per campaign type.
+
+    Shows whether the customers targeted in the scored campaigns buy in the
+    coupons' departments as much as those in the training campaigns.  Per
+    (campaign_type, part): offers, offers to customers without purchases,
+    mean and population standard deviation of the affinity where defined.
+    Offers of campaigns absent from the campaign table have a NULL type.
+    """
+    part = F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
+    typed = affinity.join(typed_campaigns.select("campaign_id", "campaign_type"), "campaign_id", "left")
+    return (typed.groupBy("campaign_type", part.alias("part"))
+            .agg(F.count(F.lit(1)).alias("n_offers"),
+                 F.count_if(F.col("affinity").isNull()).alias("n_no_purchases"),
+                 F.avg("affinity").alias("mean_affinity"),
+                 F.stddev_pop("affinity").alias("sd_affinity")))

@@ -366,6 +366,13 @@ def redemption_by_affinity_band(spark: SparkSession, folder: str) -> DataFrame:
     return reports.redemption_by_affinity_band(affinity, t.train)
 
 
+def affinity_drift_by_campaign_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Category affinity of train against test offers, per campaign type."""
+    t = read_tables(spark, folder)
+    affinity = baskets.customer_coupon_affinity(_offers(t), t.coupon_items, _summary(t), t.items)
+    return reports.affinity_drift_by_campaign_type(affinity, type_campaigns(t.campaigns))
+
+
 def discount_signal_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of the customer's discounted-line count against redemption, per campaign and overall."""
     t = read_tables(spark, folder)
@@ -1078,3 +1085,10 @@ SELECT CASE WHEN a.affinity IS NOT NULL THEN CAST(least(floor(a.affinity * 10) +
 FROM a JOIN train_offers o USING (id)
 WHERE a.is_train
 GROUP BY 1"""
+
+AFFINITY_DRIFT_BY_CAMPAIGN_TYPE_SQL = f"""WITH a AS ({CUSTOMER_COUPON_AFFINITY_SQL})
+SELECT c.campaign_type, CASE WHEN a.is_train THEN 'train' ELSE 'test' END AS part, count(*) AS n_offers,
+       count(*) FILTER (WHERE a.affinity IS NULL) AS n_no_purchases, avg(a.affinity) AS mean_affinity,
+       stddev_pop(a.affinity) AS sd_affinity
+FROM a LEFT JOIN campaign_data c USING (campaign_id)
+GROUP BY 1, 2"""

@@ -15,7 +15,9 @@ import pytest
 from offerlens.operators.baskets import category_key, customer_coupon_affinity
 from offerlens.operators.offers import union_offers
 from offerlens.operators.purchases import customer_item_summary
-from offerlens.operators.reports import campaign_lift_by_type, redemption_by_affinity_band
+from offerlens.operators.reports import (
+    affinity_drift_by_campaign_type, campaign_lift_by_type, redemption_by_affinity_band,
+)
 from offerlens.schemas import CAMPAIGNS, COUPON_ITEMS, ITEMS, TEST_OFFERS, TRAIN_OFFERS, TRANSACTIONS
 from offerlens.sources.typed import typed_campaigns, typed_transactions
 
@@ -74,6 +76,20 @@ def test_redemption_by_affinity_band(spark, offers, lines):
     assert rows == {7: (1, 1, 0.6, 1.0), 1: (2, 0, 0.0, 0.0), None: (2, 1, None, 0.5)}
 
 
+def test_affinity_drift_by_campaign_type(spark, offers, lines):
+    affinity = customer_coupon_affinity(offers, spark.createDataFrame(MAPPING_ROWS, COUPON_ITEMS),
+                                        customer_item_summary(lines), spark.createDataFrame(ITEM_ROWS, ITEMS))
+    got = affinity_drift_by_campaign_type(affinity,
+                                          typed_campaigns(spark.createDataFrame(CAMPAIGN_ROWS, CAMPAIGNS)))
+    rows = {(r["campaign_type"], r["part"]): tuple(r)[2:] for r in got.collect()}
+    assert rows.keys() == {("X", "train"), ("Y", "train"), ("Y", "test"), (None, "train")}
+    n, none, mean, sd = rows[("X", "train")]
+    assert (n, none) == (3, 1) and mean == pytest.approx(0.3) and sd == pytest.approx(0.3)
+    assert rows[("Y", "train")] == (1, 0, 0.0, 0.0)
+    assert rows[("Y", "test")][:2] == (1, 0) and rows[("Y", "test")][2] == pytest.approx(0.6)
+    assert rows[(None, "train")] == (1, 1, None, None)
+
+
 def test_campaign_lift_by_type(spark, offers, lines):
     got = campaign_lift_by_type(offers, typed_campaigns(spark.createDataFrame(CAMPAIGN_ROWS, CAMPAIGNS)),
                                 typed_transactions(lines))
