@@ -112,10 +112,11 @@ def customer_coupon_affinity(offers: DataFrame, coupon_items: DataFrame, summary
     no category (or absent from the item table) count in the customer's total
     but never match.  ``summary`` holds (customer_id, item_id, n_lines).
 
-    The lines are reduced to (customer, category) counts, bounded by the
-    number of categories per customer, and each distinct (coupon, customer)
-    pair is expanded only over its coupon's categories, so neither a popular
-    coupon nor a heavy buyer multiplies the purchase lines.
+    The purchase lines are read and aggregated once: per (customer, category),
+    then per customer into its total and a category -> lines map, whose size
+    is bounded by the number of categories.  Each coupon's categories become an
+    array of the same bound, so every offer is scored with two joins (the
+    coupon side is small enough to broadcast) and no pair or line expansion.
     Output: id, is_train, campaign_id, coupon_id, customer_id,
     n_coupon_categories, n_shared_categories, n_lines, n_category_lines, affinity
     (NULL when the customer has no purchase lines).
@@ -123,31 +124,26 @@ def customer_coupon_affinity(offers: DataFrame, coupon_items: DataFrame, summary
     keys = items.select("item_id", category_key().alias("cat_key"))
     per_category = (summary.select("customer_id", "item_id", "n_lines")
                     .join(keys, "item_id", "left")
-                    .groupBy("customer_id", "cat_key").agg(F.sum("n_lines").alias("n_lines")))
-    totals = per_category.groupBy("customer_id").agg(F.sum("n_lines").alias("n_lines"))
+                    .groupBy("customer_id", "cat_key").agg(F.sum("n_lines").alias("n")))
+    profiles = per_category.groupBy("customer_id").agg(
+        F.sum("n").alias("n_lines"),
+        F.map_from_entries(F.collect_list(
+            F.when(F.col("cat_key").isNotNull(), F.struct("cat_key", "n")))).alias("by_category"))
     coupon_categories = (coupon_item_pairs(coupon_items).join(keys, "item_id")
                          .filter(F.col("cat_key").isNotNull())
-                         .select("coupon_id", "cat_key").distinct())
-    n_categories = coupon_categories.groupBy("coupon_id").agg(
-        F.count(F.lit(1)).alias("n_coupon_categories"))
-    shared = (offer_pairs(offers).join(coupon_categories, "coupon_id")
-              .join(per_category.filter(F.col("cat_key").isNotNull())
-                    .withColumnRenamed("n_lines", "n_category_lines"),
-                    ["customer_id", "cat_key"])
-              .groupBy("coupon_id", "customer_id")
-              .agg(F.count(F.lit(1)).alias("n_shared_categories"),
-                   F.sum("n_category_lines").alias("n_category_lines")))
-    pair_stats = (offer_pairs(offers)
-                  .join(n_categories, "coupon_id", "left")
-                  .join(totals, "customer_id", "left")
-                  .join(shared, ["coupon_id", "customer_id"], "left"))
+                         .groupBy("coupon_id")
+                         .agg(F.array_distinct(F.collect_list("cat_key")).alias("categories")))
+    categories = F.coalesce("categories", F.array().cast("array<string>"))
+    hits = F.filter(F.transform(categories, lambda c: F.try_element_at("by_category", c)),
+                    lambda v: v.isNotNull())
     zero = F.lit(0).cast("long")
     n_lines = F.coalesce("n_lines", zero)
-    n_category_lines = F.coalesce("n_category_lines", zero)
+    n_category_lines = F.aggregate(hits, zero, lambda acc, v: acc + v)
     return (offers.select("id", "is_train", "campaign_id", "coupon_id", "customer_id")
-            .join(pair_stats, ["coupon_id", "customer_id"], "left")
+            .join(coupon_categories, "coupon_id", "left")
+            .join(profiles, "customer_id", "left")
             .select("id", "is_train", "campaign_id", "coupon_id", "customer_id",
-                    F.coalesce("n_coupon_categories", zero).alias("n_coupon_categories"),
-                    F.coalesce("n_shared_categories", zero).alias("n_shared_categories"),
+                    F.size(categories).cast("long").alias("n_coupon_categories"),
+                    F.size(hits).cast("long").alias("n_shared_categories"),
                     n_lines.alias("n_lines"), n_category_lines.alias("n_category_lines"),
                     F.when(n_lines > 0, n_category_lines / n_lines).alias("affinity")))
