@@ -80,11 +80,10 @@ def _repeat_rows(df: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("count") - 1).alias("repeat_row")))
 
 
-def _offer_checks(offers: DataFrame, tables: RawTables) -> DataFrame:
+def _offer_checks(offers: DataFrame, tables: RawTables, buyers: DataFrame) -> DataFrame:
     campaigns = tables.campaigns.select("campaign_id", F.lit(True).alias("_campaign"))
     coupons = tables.coupon_items.select("coupon_id").distinct().withColumn("_mapped", F.lit(True))
     demo = tables.demographics.select("customer_id", F.lit(True).alias("_demo"))
-    buyers = tables.transactions.select("customer_id").distinct().withColumn("_buyer", F.lit(True))
     flagged = (offers.select("campaign_id", "coupon_id", "customer_id")
                .join(campaigns, "campaign_id", "left")
                .join(coupons, "coupon_id", "left")
@@ -98,17 +97,31 @@ def _offer_checks(offers: DataFrame, tables: RawTables) -> DataFrame:
     )
 
 
+def _weighted_count(condition) -> F.Column:
+    """Lines meeting ``condition`` in a frame of distinct lines with multiplicity ``_n``."""
+    return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+
 def input_validation_report(tables: RawTables) -> DataFrame:
-    """Count, per raw table and check, the rows that fail the check on load."""
+    """Count, per raw table and check, the rows that fail the check on load.
+
+    The purchase lines are reduced once to distinct lines with their
+    multiplicity (which the repeat check needs anyway), and every line check is
+    computed from that one aggregation; only the buyer list, one column wide,
+    takes its own narrow scan.
+    """
     tx = tables.transactions
     known_items = tables.items.select("item_id", F.lit(True).alias("_known"))
-    # Lines per item first, so the item lookup touches one row per item.
-    lines_per_item = tx.groupBy("item_id").count().join(known_items, "item_id", "left")
-    tx_row = tx.agg(F.count_if(parse_ymd("date").isNull()).alias("bad_date"),
-                    F.count_if(F.col("coupon_discount").isNull() | F.col("other_discount").isNull())
-                    .alias("null_discount"))
-    unknown_lines = lines_per_item.agg(
-        F.sum(F.when(F.col("_known").isNull(), F.col("count")).otherwise(0)).alias("unknown_item"))
+    distinct_lines = tx.groupBy(*tx.columns).agg(F.count(F.lit(1)).alias("_n"))
+    tx_row = (distinct_lines.join(known_items, "item_id", "left")
+              .agg(_weighted_count(parse_ymd("date").isNull()).alias("bad_date"),
+                   _weighted_count(F.col("coupon_discount").isNull() | F.col("other_discount").isNull())
+                   .alias("null_discount"),
+                   _weighted_count(F.col("_known").isNull()).alias("unknown_item"),
+                   F.sum(F.col("_n") - 1).alias("repeat_row")))
+    # Buyers need one column only: a narrow scan with a map-side distinct is cheaper than
+    # sharing the full-width aggregation above.
+    buyers = tx.select("customer_id").distinct().withColumn("_buyer", F.lit(True))
     mapping = tables.coupon_items
     unknown_mapped = (mapping.join(known_items, "item_id", "left")
                       .agg(F.count_if(F.col("_known").isNull()).alias("unknown_item")))
@@ -119,15 +132,14 @@ def input_validation_report(tables: RawTables) -> DataFrame:
         | parse_dmy_two_digit_year("end_date").isNull()).alias("bad_date"))
     offer_checks = ["unknown_campaign", "unmapped_coupon", "no_demographics", "no_purchases"]
     parts = [
-        _checks("customer_transactions", tx_row, ["bad_date", "null_discount"]),
-        _checks("customer_transactions", unknown_lines, ["unknown_item"]),
-        _checks("customer_transactions", _repeat_rows(tx), ["repeat_row"]),
+        _checks("customer_transactions", tx_row,
+                ["bad_date", "null_discount", "unknown_item", "repeat_row"]),
         _checks("coupon_item_mapping", _repeat_rows(mapping), ["repeat_row"]),
         _checks("coupon_item_mapping", unknown_mapped, ["unknown_item"]),
         _checks("item_data", item_row, ["missing_category"]),
         _checks("campaign_data", camp_row, ["bad_date"]),
-        _checks("train_offers", _offer_checks(tables.train, tables), offer_checks),
-        _checks("test_offers", _offer_checks(tables.test, tables), offer_checks),
+        _checks("train_offers", _offer_checks(tables.train, tables, buyers), offer_checks),
+        _checks("test_offers", _offer_checks(tables.test, tables, buyers), offer_checks),
     ]
     out = parts[0]
     for p in parts[1:]:
