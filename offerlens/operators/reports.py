@@ -129,9 +129,10 @@ def campaign_lift_by_type(offers: DataFrame, typed_campaigns: DataFrame, typed_l
     then roll up to (campaign_type, campaign_month); a campaign absent from the
     campaign table, or one with an unreadable start, lands in the NULL group.
 
-    The lines are reduced to (customer, day) counts first, so each customer
-    contributes at most one row per calendar day to the date-range join, which
-    is an equi-join on customer with the window as a filter.
+    The lines are reduced to (customer, day) counts first, and each campaign
+    is expanded into its days, so the window test is an equi-join on
+    (customer, day): its input grows with campaign length, not with the
+    length of a customer's purchase history, and no pairs are filtered out.
     """
     camps = typed_campaigns.select("campaign_id", "campaign_type", "start_date", "end_date")
     per_campaign = offers.groupBy("campaign_id").agg(
@@ -142,10 +143,13 @@ def campaign_lift_by_type(offers: DataFrame, typed_campaigns: DataFrame, typed_l
              .groupBy("customer_id", F.col("date").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_lines"),
                   F.count_if(F.col("coupon_discount") < 0).alias("n_discounted")))
-    targeted = (offers.select("campaign_id", "customer_id").distinct()
-                .join(camps.select("campaign_id", "start_date", "end_date"), "campaign_id"))
-    in_window = (targeted.join(daily, "customer_id")
-                 .filter(F.col("day").between(F.col("start_date"), F.col("end_date")))
+    # One row per campaign day (bounded by the campaign table and campaign length); a
+    # window with a missing or reversed date has no days.
+    days = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    campaign_days = camps.select("campaign_id", F.explode(days).alias("day"))
+    targeted = offers.select("campaign_id", "customer_id").distinct()
+    in_window = (targeted.join(campaign_days, "campaign_id")
+                 .join(daily, ["customer_id", "day"])
                  .groupBy("campaign_id")
                  .agg(F.sum("n_lines").alias("n_window_lines"),
                       F.sum("n_discounted").alias("n_discounted_lines")))
