@@ -203,3 +203,42 @@ def affinity_drift_by_campaign_type(affinity: DataFrame, typed_campaigns: DataFr
                  F.count_if(F.col("affinity").isNull()).alias("n_no_purchases"),
                  F.avg("affinity").alias("mean_affinity"),
                  F.stddev_pop("affinity").alias("sd_affinity")))
+
+
+def coupon_discount_timing(offers: DataFrame, typed_campaigns: DataFrame, coupon_items: DataFrame,
+                           typed_lines: DataFrame) -> DataFrame:
+    """Per offered coupon, its items' coupon-discounted lines and how many fell inside its campaigns.
+
+    A coupon's campaigns are those it was offered in (train or test).  Lines
+    count when they carry a coupon discount and have a real date; a line falls
+    inside when its day lies in any of the coupon's campaign windows (start
+    and end inclusive), counted once even where windows overlap.  Output:
+    coupon_id, n_campaigns, n_items, n_discounted_lines, n_in_campaign and
+    share_in_campaign (NULL when the items have no discounted lines).
+
+    Discounted lines are reduced to (item, day) counts, so the hot item holds
+    at most one row per day.  Campaigns are expanded into distinct (coupon,
+    day) rows, bounded by campaign length, and matched to item days with an
+    equi-join on (item, day); no line is paired with a window it misses.
+    """
+    item_days = (typed_lines.filter(F.col("date").isNotNull() & (F.col("coupon_discount") < 0))
+                 .groupBy("item_id", F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    pairs = coupon_item_pairs(coupon_items)
+    offered = offers.select("coupon_id", "campaign_id").distinct()
+    per_coupon = offered.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("n_campaigns"))
+    n_items = pairs.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("n_items"))
+    item_totals = item_days.groupBy("item_id").agg(F.sum("n").alias("n"))
+    totals = (pairs.join(item_totals, "item_id").groupBy("coupon_id")
+              .agg(F.sum("n").alias("n_discounted_lines")))
+    days = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    campaign_days = typed_campaigns.select("campaign_id", F.explode(days).alias("day"))
+    coupon_days = offered.join(campaign_days, "campaign_id").select("coupon_id", "day").distinct()
+    inside = (coupon_days.join(pairs, "coupon_id").join(item_days, ["item_id", "day"])
+              .groupBy("coupon_id").agg(F.sum("n").alias("n_in_campaign")))
+    zero = F.lit(0).cast("long")
+    out = (per_coupon.join(n_items, "coupon_id", "left").join(totals, "coupon_id", "left")
+           .join(inside, "coupon_id", "left")
+           .select("coupon_id", "n_campaigns",
+                   *[F.coalesce(c, zero).alias(c) for c in ["n_items", "n_discounted_lines", "n_in_campaign"]]))
+    return out.withColumn("share_in_campaign", F.when(F.col("n_discounted_lines") > 0,
+                                                      F.col("n_in_campaign") / F.col("n_discounted_lines")))

@@ -373,6 +373,13 @@ def affinity_drift_by_campaign_type(spark: SparkSession, folder: str) -> DataFra
     return reports.affinity_drift_by_campaign_type(affinity, type_campaigns(t.campaigns))
 
 
+def coupon_discount_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offered coupon, its items' discounted lines and the share inside its campaigns."""
+    t = read_tables(spark, folder)
+    return reports.coupon_discount_timing(_offers(t), type_campaigns(t.campaigns), t.coupon_items,
+                                          type_transactions(t.transactions))
+
+
 def discount_signal_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of the customer's discounted-line count against redemption, per campaign and overall."""
     t = read_tables(spark, folder)
@@ -1092,3 +1099,21 @@ SELECT c.campaign_type, CASE WHEN a.is_train THEN 'train' ELSE 'test' END AS par
        stddev_pop(a.affinity) AS sd_affinity
 FROM a LEFT JOIN campaign_data c USING (campaign_id)
 GROUP BY 1, 2"""
+
+COUPON_DISCOUNT_TIMING_SQL = f"""WITH {_TX}, {_OFFERS}, {_CAMP},
+pairs AS (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping),
+offered AS (SELECT DISTINCT coupon_id, campaign_id FROM offers),
+disc AS (SELECT item_id, day FROM tx WHERE day IS NOT NULL AND coupon_discount < 0),
+lines AS (
+  SELECT p.coupon_id, count(*) AS n_discounted_lines,
+         count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM offered o JOIN camp c USING (campaign_id)
+           WHERE o.coupon_id = p.coupon_id AND d.day BETWEEN c.start_date AND c.end_date)) AS n_in_campaign
+  FROM pairs p JOIN disc d USING (item_id) GROUP BY p.coupon_id),
+items AS (SELECT coupon_id, count(*) AS n_items FROM pairs GROUP BY coupon_id),
+per_coupon AS (SELECT coupon_id, count(*) AS n_campaigns FROM offered GROUP BY coupon_id)
+SELECT pc.coupon_id, pc.n_campaigns, coalesce(i.n_items, 0) AS n_items,
+       coalesce(l.n_discounted_lines, 0) AS n_discounted_lines, coalesce(l.n_in_campaign, 0) AS n_in_campaign,
+       CASE WHEN coalesce(l.n_discounted_lines, 0) > 0 THEN l.n_in_campaign / l.n_discounted_lines END
+         AS share_in_campaign
+FROM per_coupon pc LEFT JOIN items i USING (coupon_id) LEFT JOIN lines l USING (coupon_id)"""

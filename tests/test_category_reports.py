@@ -16,7 +16,7 @@ from offerlens.operators.baskets import category_key, customer_coupon_affinity
 from offerlens.operators.offers import union_offers
 from offerlens.operators.purchases import customer_item_summary
 from offerlens.operators.reports import (
-    affinity_drift_by_campaign_type, campaign_lift_by_type, redemption_by_affinity_band,
+    affinity_drift_by_campaign_type, campaign_lift_by_type, coupon_discount_timing, redemption_by_affinity_band,
 )
 from offerlens.schemas import CAMPAIGNS, COUPON_ITEMS, ITEMS, TEST_OFFERS, TRAIN_OFFERS, TRANSACTIONS
 from offerlens.sources.typed import typed_campaigns, typed_transactions
@@ -90,6 +90,31 @@ def test_affinity_drift_by_campaign_type(spark, offers, lines):
     assert rows[(None, "train")] == (1, 1, None, None)
 
 
+# Discounted lines of coupon 1's items: one on a day inside both of its overlapping windows, one after
+# them, an exact repeat inside, and lines with a bad date, a NULL or a zero discount that do not count.
+TIMING_LINES = [
+    ("2013-01-20", 40, 201, 1, 5.0, 0.0, -1.0),
+    ("2013-03-15", 40, 201, 1, 5.0, 0.0, -1.0),
+    ("2013-02-10", 40, 205, 1, 3.0, 0.0, -0.5),
+    ("2013-02-10", 40, 205, 1, 3.0, 0.0, -0.5),
+    ("2013-02-29", 40, 205, 1, 3.0, 0.0, -0.5),
+    ("2013-01-21", 40, 201, 1, 5.0, 0.0, None),
+    ("2013-01-22", 40, 201, 1, 5.0, 0.0, 0.0),
+]
+
+
+def test_coupon_discount_timing(spark, offers):
+    got = coupon_discount_timing(offers, typed_campaigns(spark.createDataFrame(CAMPAIGN_ROWS, CAMPAIGNS)),
+                                 spark.createDataFrame(MAPPING_ROWS, COUPON_ITEMS),
+                                 typed_transactions(spark.createDataFrame(TIMING_LINES, TRANSACTIONS)))
+    rows = {r["coupon_id"]: tuple(r)[1:] for r in got.collect()}
+    assert rows == {
+        1: (3, 2, 4, 3, 0.75),   # campaigns 1, 2 and the unknown 9
+        2: (1, 2, 0, 0, None),   # its items have no discounted lines
+        3: (1, 0, 0, 0, None),   # no mapping rows
+    }
+
+
 def test_campaign_lift_by_type(spark, offers, lines):
     got = campaign_lift_by_type(offers, typed_campaigns(spark.createDataFrame(CAMPAIGN_ROWS, CAMPAIGNS)),
                                 typed_transactions(lines))
