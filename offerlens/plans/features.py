@@ -8,8 +8,9 @@ the nine frequencies.  Consecutive joins share a key, so the offers are
 shuffled once per grain rather than once per feature.
 
 ``keys="raw"`` matches every lookup on the real ids.  ``keys="as_written"``
-reproduces the original script, which replaced coupon and customer ids with
-their frequencies before the later lookups; ten features change.
+keeps the key handling the features were first defined with, which replaced
+coupon and customer ids with their frequencies before the later lookups; ten
+features change.
 """
 
 from __future__ import annotations

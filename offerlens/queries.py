@@ -434,7 +434,7 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each train offer's fold 1..7, balanced within each redemption class."""
     labels = read_tables(spark, folder).train.select("id", "redemption_status")
-    return model.stratified_folds(labels, model.REFERENCE_FOLDS)
+    return model.stratified_folds(labels, model.PROTOCOL_FOLDS)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""All 33 features of six hand-checked offers, on raw ids and as the original script wrote them."""
+"""All 33 features of six hand-checked offers, on raw ids and with the as-written key handling."""
 
 from __future__ import annotations
 
