@@ -92,7 +92,8 @@ def customer_brand_summary(summary: DataFrame, items: DataFrame) -> DataFrame:
     keyed = with_item_attributes(summary, items, "brand")
     return keyed.groupBy("customer_id", "brand").agg(
         F.sum("n_lines").alias("n_lines"),
-        *[c for short in MEASURES.values() for c in merge_state(short)])
+        *[c for short in MEASURES.values() for c in merge_state(short)],
+        F.sum("disc_lines").alias("disc_lines"))
 
 
 def customer_brand_discount(summary: DataFrame, items: DataFrame) -> DataFrame:
@@ -102,11 +103,13 @@ def customer_brand_discount(summary: DataFrame, items: DataFrame) -> DataFrame:
         strict_mean_from_state("disc", "n_lines").alias("brand_disc"))
 
 
-def customer_history(summary: DataFrame, items: DataFrame) -> DataFrame:
+def customer_history(summary: DataFrame, items: DataFrame, discount_count: bool = False) -> DataFrame:
     """Whole-history means per customer, distinct brands and mean per-brand discount.
 
     ``past_discperbrand`` is the unweighted mean over the customer's brands of
     the brand's strict mean discount, so one NULL brand mean makes it NULL.
+    With ``discount_count`` the same rollup also yields ``disc_count_custom``
+    (see :func:`customer_discount_count`), so the summary is read once for both.
     """
     brands = customer_brand_summary(summary, items).withColumn(
         "brand_disc", strict_mean_from_state("disc", "n_lines"))
@@ -114,7 +117,10 @@ def customer_history(summary: DataFrame, items: DataFrame) -> DataFrame:
         F.sum("n_lines").alias("n_lines"),
         *[c for short in MEASURES.values() for c in merge_state(short)],
         F.count(F.lit(1)).alias("past_brand"),
-        strict_avg("brand_disc").alias("past_discperbrand"))
+        strict_avg("brand_disc").alias("past_discperbrand"),
+        F.sum("disc_lines").alias("disc_lines"))
+    extra = ([F.when(F.col("disc_nn") == F.col("n_lines"), F.col("disc_lines")).alias("disc_count_custom")]
+             if discount_count else [])
     return per_customer.select(
         "customer_id",
         strict_mean_from_state("price", "n_lines").alias("past_price"),
@@ -122,7 +128,7 @@ def customer_history(summary: DataFrame, items: DataFrame) -> DataFrame:
         strict_mean_from_state("quant", "n_lines").alias("past_quant"),
         strict_mean_from_state("odisc", "n_lines").alias("past_odisc"),
         F.col("past_brand").cast("long").alias("past_brand"),
-        "past_discperbrand")
+        "past_discperbrand", *extra)
 
 
 def customer_discount_count(summary: DataFrame) -> DataFrame:

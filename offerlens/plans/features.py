@@ -30,7 +30,6 @@ from offerlens.operators.profiles import (
     customer_offer_profile,
 )
 from offerlens.operators.purchases import (
-    customer_discount_count,
     customer_history,
     customer_item_summary,
     item_table,
@@ -113,9 +112,8 @@ def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs
 
 
 def customer_features(inputs: FeatureInputs, items: DataFrame) -> DataFrame:
-    """History and discount-count features, one row per customer with purchases."""
-    return customer_history(inputs.summary, items).join(
-        customer_discount_count(inputs.summary), "customer_id")
+    """History and discount-count features, one row per customer with purchases, from one rollup."""
+    return customer_history(inputs.summary, items, discount_count=True)
 
 
 def feature_table(tables: RawTables, keys: str = "raw",
