@@ -9,8 +9,8 @@ buckets.
 Documents with equal sets are one node from the start.  A bucket doesn't pair its
 nodes with each other but only with one centre, so the number of candidates grows
 with the size of a bucket and not with its square.  Candidates are confirmed on
-full sets.  A second pass tests what a star can miss: nodes that are still outside the
-largest connected part of one of their buckets.
+full sets.  Further passes test what a star can miss, nodes of one bucket that aren't
+connected yet, with newly drawn centres, until two passes in a row find no link.
 """
 
 from __future__ import annotations
@@ -125,21 +125,22 @@ def _star(buckets: DataFrame) -> DataFrame:
     return _pairs(buckets.join(centres, "bucket").select("node", F.col("c.node").alias("other")))
 
 
-def _strays(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs not yet connected: nodes outside the largest component of their bucket with the bucket's others.
+def _strays(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """Pairs of nodes that share a bucket but aren't connected yet, in proportion to the bucket's size.
 
-    Any link that the star missed has such a node, so none is lost.  A bucket whose
-    nodes are all connected, like that of a large group of copies, gives no pair.
+    Each bucket draws one node of its largest component and one from outside it, anew on each turn,
+    and pairs both with its nodes of other components.
     """
     known = (buckets.join(components, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
-    sizes = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("n"))
-            .filter("n > 1").select("bucket", F.col("main.component").alias("main")))
-    open_ = checkpointed(known.join(main, "bucket"))
-    strays = open_.filter("component <> main").select("bucket", F.col("node").alias("other"),
-                                                      F.col("component").alias("other_component"))
-    return _pairs(open_.join(strays, "bucket").filter("component <> other_component"))
+    draw = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("p"), "node")).alias("drawn")
+    parts = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), draw)
+    member = F.struct("n", "component", "drawn.node")
+    drawn = parts.groupBy("bucket").agg(F.max(member).alias("main"), F.min(member).alias("stray"))
+    drawn = (drawn.filter("main.component <> stray.component")
+             .select("bucket", F.explode(F.array("main", "stray")).alias("c"))
+             .select("bucket", F.col("c.node").alias("other"), F.col("c.component").alias("other_component")))
+    return _pairs(known.join(drawn, "bucket").filter("component <> other_component"))
 
 
 def _pairs(found: DataFrame) -> DataFrame:
@@ -181,10 +182,16 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: st
     sets = checkpointed(_sets(docs.join(involved, "id", "left_semi"), like.shingle).dropDuplicates(["id"]))
     links = checkpointed(_confirmed(_star(buckets), sets, like.percent))
     components = connected_components(links)
-    more = checkpointed(_confirmed(_strays(buckets, components), sets, like.percent))
-    if not more.isEmpty():
+    turn = empty = 0
+    while empty < 2:
+        turn += 1
+        more = checkpointed(_confirmed(_strays(buckets, components, turn), sets, like.percent))
+        if more.isEmpty():
+            empty += 1
+            continue
+        empty = 0
         joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(joined.unionByName(more))
+        components = checkpointed(connected_components(joined.unionByName(more)))
     grouped = nodes.join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
     return (signed.join(grouped, "digest", "left")
