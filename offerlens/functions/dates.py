@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day/month/two-digit year, one or two digits for day and month.
-DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
 # Four-digit year, then one- or two-digit month and day.
-YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 # Two-digit years from this value up to 99 are 19xx; below it they are 20xx.
 CENTURY_PIVOT = 69
 

@@ -67,8 +67,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read
            .option("header", "true")
-           .option("nullValue", "NA")
-           .option("emptyValue", "")
            .option("enforceSchema", "false")
            .option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false")
@@ -77,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
-            cols.append(F.col(f.name))
+            cols.append(F.nullif(F.coalesce(f.name, F.lit("")), F.lit("NA")).alias(f.name))
         else:
             cols.append(F.nullif(F.trim(f.name), F.lit("")).try_cast(f.dataType).alias(f.name))
     return raw.select(cols)
