@@ -14,8 +14,10 @@ from offerlens.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return build_session("local[8]", app_name="offerlens-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    # A folder of its own per run: models and tables stored by earlier code are never reused.
+    return build_session("local[8]", app_name="offerlens-tests", shuffle_partitions=8,
+                         extra_conf={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
 
 
 @pytest.fixture(scope="session")

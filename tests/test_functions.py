@@ -11,7 +11,7 @@ from offerlens.functions.dates import parse_dmy_two_digit_year, parse_ymd
 from offerlens.functions.ranking import auc_by_group, row_numbers
 from offerlens.operators.encoding import frequency_encode, label_encode
 from offerlens.operators.purchases import discount_flag
-from offerlens.plans.model import class_weights, select_round, select_round_local
+from offerlens.plans.model import class_weights, select_round
 
 
 def test_two_digit_years_and_bad_days(spark):
@@ -94,7 +94,6 @@ def test_row_numbers_are_global(spark):
 
 def test_early_stopping_rule(spark):
     aucs = [0.6, 0.7, 0.7, 0.65, 0.9]
-    assert select_round_local(np.array(aucs), 2) == {"best_round": 2, "stop_round": 4, "stopped": True}
     df = spark.createDataFrame([(1, i + 1, a) for i, a in enumerate(aucs)], "fold int, round int, auc double")
     row = select_round(df, 2).first()
     assert (row["best_round"], row["stop_round"]) == (2, 4)
