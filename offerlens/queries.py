@@ -15,7 +15,7 @@ from offerlens.functions.ranking import auc_by_group, with_overall_group
 from offerlens.operators import approx, baskets, encoding, offers, profiles, purchases, reports
 from offerlens.plans import features as feature_plan
 from offerlens.plans import model
-from offerlens.session import work_path
+from offerlens.session import materialize, work_path
 from offerlens.streaming import jobs as stream_jobs
 from offerlens.sources.tables import read_tables
 from offerlens.sources.typed import (
@@ -59,8 +59,8 @@ def transaction_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows failing each load check, per raw table."""
-    return validation_report(read_tables(spark, folder))
+    """Rows failing each load check, per raw table; the report is stored and read back."""
+    return materialize(validation_report(read_tables(spark, folder)), "validation_report")
 
 
 # Enrichment
@@ -258,13 +258,13 @@ def label_encode_offers(spark: SparkSession, folder: str) -> DataFrame:
 # Feature table and its reports
 
 def coupon_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The 33-feature table on raw ids."""
-    return feature_plan.feature_table(read_tables(spark, folder), keys="raw")
+    """The 33-feature table on raw ids, stored and read back."""
+    return materialize(feature_plan.feature_table(read_tables(spark, folder), keys="raw"), "features")
 
 
 def coupon_feature_table_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The 33-feature table with ids replaced by frequencies before the later lookups."""
-    return feature_plan.feature_table(read_tables(spark, folder), keys="as_written")
+    """The 33-feature table with ids replaced by frequencies before the later lookups, stored and read back."""
+    return materialize(feature_plan.feature_table(read_tables(spark, folder), keys="as_written"), "features")
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,8 +454,8 @@ def redemption_cv_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redemption_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Each test offer's mean redemption probability over the fold models."""
-    return model.test_scores(_trained(spark, folder))
+    """Each test offer's mean redemption probability over the fold models, stored and read back."""
+    return materialize(model.test_scores(_trained(spark, folder)), "redemption_scores")
 
 
 def cv_report(spark: SparkSession, folder: str) -> DataFrame:
