@@ -9,8 +9,10 @@ buckets.
 Documents with equal sets are one node from the start.  A bucket doesn't pair its
 nodes with each other but only with one centre, so the number of candidates grows
 with the size of a bucket and not with its square.  Candidates are confirmed on
-full sets.  Further passes test what a star can miss, nodes of one bucket that aren't
-connected yet, with newly drawn centres, until two passes in a row find no link.
+full sets.  What a star can miss are links between nodes of one bucket that neither
+holds the centre nor are connected through it.  Only buckets where such nodes remain
+are compared in full, in blocks of bounded size, and each block reports no more links
+than it has components.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from offerlens.llm.hashing import mixed, window_hashes, word_hashes
 from offerlens.llm.text import checkpointed
 
 
+#: Nodes and shingles in a block of a bucket, and shingles counted at a time.
+BLOCK_NODES, BLOCK_SHINGLES, COLUMNS = 512, 1 << 21, 4096
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Words in a shingle, the least share of common shingles in percent, and the bands of the signature.
@@ -122,30 +128,8 @@ def _star(buckets: DataFrame) -> DataFrame:
     A node has the same priority everywhere, so the buckets of a group mostly agree on its centre.
     """
     centres = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("p"), "node")).alias("c"))
-    return _pairs(buckets.join(centres, "bucket").select("node", F.col("c.node").alias("other")))
-
-
-def _strays(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Pairs of nodes that share a bucket but aren't connected yet, in proportion to the bucket's size.
-
-    Each bucket draws one node of its largest component and one from outside it, anew on each turn,
-    and pairs both with its nodes of other components.
-    """
-    known = (buckets.join(components, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    draw = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("p"), "node")).alias("drawn")
-    parts = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), draw)
-    member = F.struct("n", "component", "drawn.node")
-    drawn = parts.groupBy("bucket").agg(F.max(member).alias("main"), F.min(member).alias("stray"))
-    drawn = (drawn.filter("main.component <> stray.component")
-             .select("bucket", F.explode(F.array("main", "stray")).alias("c"))
-             .select("bucket", F.col("c.node").alias("other"), F.col("c.component").alias("other_component")))
-    return _pairs(known.join(drawn, "bucket").filter("component <> other_component"))
-
-
-def _pairs(found: DataFrame) -> DataFrame:
-    return (found.filter("node <> other")
-            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+    return (buckets.join(centres, "bucket").filter("node <> c.node")
+            .select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -158,6 +142,68 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.col("sum") - F.col("common"))).select("a", "b")
 
 
+def linked_components(components: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Components that links between ``sets`` join, each with the smallest one it reaches.
+
+    Common members are counted for all sets at once, as a product of 0/1 matrices.
+    """
+    names, component = np.unique(components, return_inverse=True)
+    if len(names) == 1:
+        return names[:0], names[:0]
+    sizes = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    order = column.argsort(kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((holders > 1).sum()), COLUMNS):
+        some = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        member = np.zeros((len(sets), COLUMNS), np.float32)
+        member[row[some], column[some] - first] = 1
+        common += member @ member.T
+    common = common.astype(np.int64)
+    a, b = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common))
+    a, b = component[a], component[b]
+    least, last = np.arange(len(names)), None
+    while last is None or (least != last).any():
+        last = least.copy()
+        np.minimum.at(least, a, last[b])
+    joined = np.flatnonzero(least != np.arange(len(names)))
+    return names[joined], names[least[joined]]
+
+
+def _missed_by_stars(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components that have nodes in a common bucket.
+
+    A bucket of two nodes is settled by its star, and of buckets with the same nodes one is enough.
+    Every two blocks of a larger bucket meet in one group.
+    """
+    known = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_NODES, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    unsettled = (known.groupBy("bucket")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total"),
+                      F.bit_xor(F.xxhash64("node")).alias("nodes"),
+                      (F.min("component") != F.max("component")).alias("parted"))
+                 .filter("parted and n > 2").groupBy("n", "total", "nodes").agg(F.min("bucket").alias("bucket"))
+                 .select("bucket", n_blocks.alias("blocks")))
+    block, blocks = F.col("block"), F.col("blocks")
+    meetings = F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.transform(
+        F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != block),
+        lambda other: F.least(other, block) * blocks + F.greatest(other, block)))
+    placed = (known.join(unsettled, "bucket")
+              .withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks).cast("int"))
+              .select(F.col("node").alias("id"), "component", "bucket", F.explode(meetings).alias("meeting")))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        held = [np.frombuffer(s, np.uint32) for s in group["shingles"]]
+        a, b = linked_components(group["component"].to_numpy(), held, percent)
+        return pd.DataFrame({"a": a, "b": b})
+
+    kind = components.schema["component"].dataType.simpleString()
+    return placed.join(sets, "id").groupBy("bucket", "meeting").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents that are connected by links of at least ``like.percent`` common shingles.
@@ -172,27 +218,17 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: st
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = checkpointed(_signatures(docs, like))
-    nodes = (signed.filter("n_shingles > 0").groupBy("digest")
-             .agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")))
-    nodes = checkpointed(nodes)
-    buckets = nodes.filter("node is not null").select("node", F.explode("buckets").alias("bucket"))
+    nodes = checkpointed(signed.filter("n_shingles > 0").groupBy("digest").agg(
+        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")))
+    buckets = nodes.filter("node is not null").select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     buckets = checkpointed(buckets.join(shared, "bucket"))
     involved = buckets.select(F.col("node").alias("id")).distinct()
     sets = checkpointed(_sets(docs.join(involved, "id", "left_semi"), like.shingle).dropDuplicates(["id"]))
-    links = checkpointed(_confirmed(_star(buckets), sets, like.percent))
-    components = connected_components(links)
-    turn = empty = 0
-    while empty < 2:
-        turn += 1
-        more = checkpointed(_confirmed(_strays(buckets, components, turn), sets, like.percent))
-        if more.isEmpty():
-            empty += 1
-            continue
-        empty = 0
-        joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = checkpointed(connected_components(joined.unionByName(more)))
-    grouped = nodes.join(components, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component"))
+    components = connected_components(checkpointed(_confirmed(_star(buckets), sets, like.percent)))
+    missed = checkpointed(_missed_by_stars(buckets, components, sets, like.percent))
+    joined = connected_components(missed).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    grouped = (nodes.join(components, "node", "left").withColumn("part", F.coalesce("component", "node"))
+               .join(joined, "part", "left").select("digest", F.coalesce("whole", "part").alias("component")))
     return (signed.join(grouped, "digest", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")))
