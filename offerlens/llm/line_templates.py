@@ -16,29 +16,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import checkpointed, let
+from offerlens.llm.text import checkpointed
 
 #: Leading tokens on the path to a leaf, segments of a line, and how many must recur.
 DEPTH, SEGMENTS, RECURRING = 2, 4, 3
 VARIABLE = "<*>"
+#: A token with a digit, matched from its start only, so that long tokens aren't searched again and again.
+VARIABLE_TOKEN = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
-def _segment_keys(line: Column) -> Column:
-    """One key per segment that also holds the line's path through the tree; NULL for a line without a word."""
-    def keys(words: Column) -> Column:
-        n = F.size(words)
-        path = F.xxhash64(n, F.slice(words, F.lit(1), F.lit(DEPTH)))
+def _with_segment_keys(lines: DataFrame) -> DataFrame:
+    """Replace the column body by keys, one key per segment that also holds the line's path through the tree.
 
-        def segment(k: int) -> Column:
-            first, last = ((n * part / SEGMENTS).cast("int") for part in (k, k + 1))
-            return F.slice(words, first + 1, last - first)
+    Lines without a word go.  Each step is a column of its own, so Spark compiles it and computes it once.
+    """
+    words, n = F.col("words"), F.col("n")
 
-        return let(path, lambda path: F.array(*[F.xxhash64(path, F.lit(k), segment(k)) for k in range(SEGMENTS)]))
+    def segment(k: int) -> Column:
+        first, last = ((n * part / SEGMENTS).cast("int") for part in (k, k + 1))
+        return F.slice(words, first + 1, last - first)
 
-    trimmed = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
-    general = let(trimmed, lambda x: F.when(x.rlike("[0-9]"), F.regexp_replace(x, "[^ ]*[0-9][^ ]*", VARIABLE))
-                  .otherwise(x))
-    return let(general, lambda x: F.when(x != "", let(F.split(x, " "), keys)))
+    general = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", VARIABLE_TOKEN, VARIABLE))
+    return (lines.withColumn("body", F.btrim("body", F.lit(" \t\r\x0b\x0c"))).filter("body <> ''")
+            .withColumn("words", F.split(general.otherwise(F.col("body")), " "))
+            .withColumn("n", F.size("words"))
+            .withColumn("path", F.xxhash64("n", F.slice("words", 1, DEPTH)))
+            .withColumn("keys", F.array(*[F.xxhash64("path", F.lit(k), segment(k)) for k in range(SEGMENTS)]))
+            .drop("body", "words", "n", "path"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str = "doc_id",
@@ -53,11 +57,10 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str =
     Returns the columns of ``docs`` with the new text, and n_dropped_lines.
     """
     lines = F.split(F.col(text_col), "\n")
-    parsed = checkpointed(docs.select(
+    parsed = checkpointed(_with_segment_keys(docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
         F.pmod(F.xxhash64(F.size(lines), F.round(8 * F.log(F.length(text_col) + 1.0))), F.lit(64)).cast("int")
-        .alias("kind"),
-        F.posexplode(F.transform(lines, _segment_keys)).alias("line", "keys")).filter("keys is not null"))
+        .alias("kind"), F.posexplode(lines).alias("line", "body"))))
     segments = parsed.select("id", "text_key", "kind", "line", F.explode("keys").alias("key"))
     recurring = (segments.groupBy("key")
                  .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("kind"))).alias("kinds"))
