@@ -1,31 +1,34 @@
 """Approximate reach and quantile operators.
 
-Distinct buyer counts use HyperLogLog: ``approx_count_distinct`` where one
-grouping pass suffices, and mergeable DataSketches HLL sketches where counts
-must be combined across groups (a coupon's buyers are the union of its items'
-buyers), so the per-customer expansion of an exact count is never built.
+Distinct buyer counts use DataSketches HLL sketches, which are all but exact for
+small groups.  They can be merged where counts must be combined across groups (a
+coupon's buyers are the union of its items' buyers), so the per-customer expansion
+of an exact count is never built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.baskets import coupon_item_pairs
 
-# Relative standard error of approx_count_distinct; the reports promise at most 2%.
-DISTINCT_RSD = 0.01
 # log2 of the HLL sketch size: 2^14 buckets give a relative standard error near 0.8%.
 SKETCH_LG_K = 14
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct_customers() -> Column:
+    sketch = F.hll_sketch_agg("customer_id", SKETCH_LG_K)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
 def approx_item_reach(transactions: DataFrame) -> DataFrame:
     """Exact lines and approximate distinct buyers per item."""
     return transactions.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("n_customers"))
+        _distinct_customers().alias("n_customers"))
 
 
 def approx_category_price_quantiles(transactions: DataFrame, items: DataFrame) -> DataFrame:
@@ -62,4 +65,4 @@ def approx_daily_active_customers(typed_lines: DataFrame, items: DataFrame) -> D
              .join(items.select("item_id", "category"), "item_id", "left"))
     return keyed.groupBy(F.col("date").alias("day"), "category").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("n_customers"))
+        _distinct_customers().alias("n_customers"))
