@@ -61,12 +61,13 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str =
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
         F.pmod(F.xxhash64(F.size(lines), F.round(8 * F.log(F.length(text_col) + 1.0))), F.lit(64)).cast("int")
         .alias("kind"), F.posexplode(lines).alias("line", "body"))))
-    segments = parsed.select("id", "text_key", "kind", "line", F.explode("keys").alias("key"))
+    segments = parsed.select("id", "text_key", "kind", "line", F.posexplode("keys").alias("segment", "key"))
     recurring = (segments.groupBy("key")
                  .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("kind"))).alias("kinds"))
                  .filter(F.bit_count("kinds") >= min_documents).select("key"))
     dropped = (segments.join(recurring, "key")
-               .groupBy("id", "text_key", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= RECURRING)
+               .groupBy("id", "text_key", "line").agg(F.count_distinct("segment").alias("n"))
+               .filter(F.col("n") >= RECURRING)
                .groupBy("id", "text_key").agg(F.collect_list("line").alias("dropped")))
     dropped = dropped.select(F.struct("id", "text_key", "dropped").alias("_lines")).hint("shuffle_hash")
     # The hash of the id makes NULL ids meet as well.
