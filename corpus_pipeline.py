@@ -32,9 +32,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest id, of each group of near copies.
+
+    Ids may be missing or repeated, so rows are told apart by a stored key of their own.  A missing id loses to all others.
+    """
+    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus", "keyed_rows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (near_duplicates(keyed, id_col="_row").join(keyed.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
