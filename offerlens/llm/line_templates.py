@@ -2,9 +2,11 @@
 
 A line is parsed like a log message down a tree of fixed depth: first by its number
 of tokens, then by its leading tokens, where tokens with a digit count as one
-variable field.  The rest of the line is parted into four segments, and the leaf
-counts each segment.  A line is an instance of a recurring template if most of its
-segments recur; the others are the variable fields of the template.
+variable field.  The rest of the line is parted into four segments, one of which may
+be a variable field of the template as well: a line is an instance of a recurring
+template if its other three segments recur together.  Where these hold only a few
+constant tokens they would fit unrelated lines too, so such a line must recur as a
+whole.  A line that has only variable fields, such as a figure, is never boilerplate.
 
 What makes a template boilerplate is that unlike documents share it.  Documents with
 as many lines and about the same length count once, so copies of one document are
@@ -18,31 +20,50 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.text import checkpointed
 
-#: Leading tokens on the path to a leaf, segments of a line, and how many must recur.
-DEPTH, SEGMENTS, RECURRING = 2, 4, 3
+#: Leading tokens on the path to a leaf, segments of the rest, and the constant tokens that three of them must hold.
+DEPTH, SEGMENTS, CONSTANTS = 2, 4, 4
 VARIABLE = "<*>"
 #: A token with a digit, matched from its start only, so that long tokens aren't searched again and again.
 VARIABLE_TOKEN = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
-def _with_segment_keys(lines: DataFrame) -> DataFrame:
-    """Replace the column body by keys, one key per segment that also holds the line's path through the tree.
+def _with_template_keys(lines: DataFrame) -> DataFrame:
+    """Replace the column body by keys, one key per template that the line may be an instance of.
 
     Lines without a word go.  Each step is a column of its own, so Spark compiles it and computes it once.
     """
-    words, n = F.col("words"), F.col("n")
+    words, rest = F.col("words"), F.greatest(F.size("words") - DEPTH, F.lit(0))
+    parts = range(SEGMENTS)
 
     def segment(k: int) -> Column:
-        first, last = ((n * part / SEGMENTS).cast("int") for part in (k, k + 1))
-        return F.slice(words, first + 1, last - first)
+        first, last = ((rest * part / SEGMENTS).cast("int") for part in (k, k + 1))
+        return F.slice(words, first + DEPTH + 1, last - first)
 
-    general = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", VARIABLE_TOKEN, VARIABLE))
+    def constants(k: int) -> Column:
+        part = F.col(f"segment{k}")
+        return F.when(F.col("varies"), F.size(F.array_except(part, F.array(F.lit(VARIABLE))))).otherwise(F.size(part))
+
+    def without(k: int) -> Column:
+        others = [j for j in parts if j != k]
+        return F.when(sum(F.col(f"constants{j}") for j in others) >= CONSTANTS,
+                      F.xxhash64("path", F.lit(k), *[f"hash{j}" for j in others]))
+
+    whole = F.when(~F.col("varies") | F.col("body").rlike(r"\p{L}"),
+                   F.xxhash64("path", F.lit(SEGMENTS), *[f"hash{k}" for k in parts]))
     return (lines.withColumn("body", F.btrim("body", F.lit(" \t\r\x0b\x0c"))).filter("body <> ''")
-            .withColumn("words", F.split(general.otherwise(F.col("body")), " "))
-            .withColumn("n", F.size("words"))
-            .withColumn("path", F.xxhash64("n", F.slice("words", 1, DEPTH)))
-            .withColumn("keys", F.array(*[F.xxhash64("path", F.lit(k), segment(k)) for k in range(SEGMENTS)]))
-            .drop("body", "words", "n", "path"))
+            .withColumn("varies", F.col("body").rlike("[0-9]"))
+            .withColumn("body", F.when(F.col("varies"), F.regexp_replace("body", VARIABLE_TOKEN, VARIABLE))
+                        .otherwise(F.col("body")))
+            .withColumn("words", F.array_remove(F.split("body", " "), ""))
+            .withColumn("path", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)))
+            .withColumns({f"segment{k}": segment(k) for k in parts})
+            .withColumns({f"hash{k}": F.xxhash64(f"segment{k}") for k in parts}
+                         | {f"constants{k}": constants(k) for k in parts})
+            .withColumn("whole", whole)
+            .withColumn("keys", F.array_compact(F.array(*map(without, parts))))
+            .withColumn("keys", F.when(F.col("whole").isNull(), F.array().cast("array<bigint>"))
+                        .when(F.size("keys") == 0, F.array("whole")).otherwise(F.col("keys")))
+            .select(*[c for c in lines.columns if c != "body"], "keys"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str = "doc_id",
@@ -57,18 +78,16 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str =
     Returns the columns of ``docs`` with the new text, and n_dropped_lines.
     """
     lines = F.split(F.col(text_col), "\n")
-    parsed = checkpointed(_with_segment_keys(docs.select(
+    parsed = checkpointed(_with_template_keys(docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
         F.pmod(F.xxhash64(F.size(lines), F.round(8 * F.log(F.length(text_col) + 1.0))), F.lit(64)).cast("int")
         .alias("kind"), F.posexplode(lines).alias("line", "body"))))
-    segments = parsed.select("id", "text_key", "kind", "line", F.posexplode("keys").alias("segment", "key"))
+    segments = parsed.select("id", "text_key", "kind", "line", F.explode("keys").alias("key"))
     recurring = (segments.groupBy("key")
                  .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("kind"))).alias("kinds"))
                  .filter(F.bit_count("kinds") >= min_documents).select("key"))
     dropped = (segments.join(recurring, "key")
-               .groupBy("id", "text_key", "line").agg(F.count_distinct("segment").alias("n"))
-               .filter(F.col("n") >= RECURRING)
-               .groupBy("id", "text_key").agg(F.collect_list("line").alias("dropped")))
+               .groupBy("id", "text_key").agg(F.collect_set("line").alias("dropped")))
     dropped = dropped.select(F.struct("id", "text_key", "dropped").alias("_lines")).hint("shuffle_hash")
     # The hash of the id makes NULL ids meet as well.
     joined = docs.join(dropped, (F.xxhash64(docs[id_col]) == F.xxhash64(F.col("_lines.id")))
