@@ -8,9 +8,9 @@ template if its other three segments recur together.  Where these hold only a fe
 constant tokens they would fit unrelated lines too, so such a line must recur as a
 whole.  A line that has only variable fields, such as a figure, is never boilerplate.
 
-What makes a template boilerplate is that unlike documents share it.  Documents with
-as many lines and about the same length count once, so copies of one document are
-left for document deduplication.
+What makes a template boilerplate is that unlike documents share it.  Copies and near
+copies of one document count once, so they are left for document deduplication.  They
+are found by a sample of their word pairs, the ones with the smallest hashes.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from offerlens.llm.text import checkpointed
 #: Leading tokens on the path to a leaf, segments of the rest, and the constant tokens that three of them must hold.
 DEPTH, SEGMENTS, CONSTANTS = 2, 4, 4
 VARIABLE = "<*>"
+#: Word pairs in a document's sample, those by which documents meet, and the share in percent that near copies have in common.
+SAMPLE, MEETING, ALIKE = 64, 8, 67
 #: A token with a digit, matched from its start only, so that long tokens aren't searched again and again.
 VARIABLE_TOKEN = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
@@ -66,28 +68,57 @@ def _with_template_keys(lines: DataFrame) -> DataFrame:
             .select(*[c for c in lines.columns if c != "body"], "keys"))
 
 
+def _samples(docs: DataFrame, text_col: str) -> DataFrame:
+    """text_key and sample, the smallest hashes of the text's pairs of neighbouring words, ascending."""
+    words = F.split(F.translate(text_col, "\n\t\r", "   "), " ")
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.hash(a, b))
+    return (docs.select(F.xxhash64(text_col).alias("text_key"), words.alias("words"))
+            .select("text_key", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE).alias("sample")))
+
+
+def _originals(samples: DataFrame) -> DataFrame:
+    """text_key and original, which is the same for near copies of one document.
+
+    Texts meet where they share one of their smallest hashes.  Each is compared only
+    with the smallest key it meets, so the work grows with the number of texts.
+    """
+    meetings = samples.select("text_key", F.explode(F.slice("sample", 1, MEETING)).alias("pair"))
+    centres = meetings.groupBy("pair").agg(F.min("text_key").alias("original"), F.count(F.lit(1)).alias("n"))
+    met = (meetings.join(centres.filter("n > 1").drop("n"), "pair").filter("original <> text_key")
+           .select("text_key", "original").distinct())
+    both = (met.join(samples, "text_key")
+            .join(samples.select(F.col("text_key").alias("original"), F.col("sample").alias("other")), "original"))
+    common = F.size(F.array_intersect("sample", "other"))
+    either = F.least(F.lit(SAMPLE), F.size("sample") + F.size("other") - common)
+    copies = both.filter(100 * common >= ALIKE * either).groupBy("text_key").agg(F.min("original").alias("original"))
+    return (samples.select("text_key").join(copies, "text_key", "left")
+            .select("text_key", F.coalesce("original", "text_key").alias("original")))
+
+
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """Drop every line whose template at least ``min_documents`` unlike documents share.
 
-    Unlike documents are counted in 64 cells, so some may be overlooked but none
-    is counted twice; ``min_documents`` must be well below 64.  Empty lines stay.
-    NULL texts, NULL ids and repeated rows are kept as they are but for their
-    dropped lines; a document may become empty.  An empty table gives an empty result.
+    Documents are unlike if less than about two thirds of their word pairs are the
+    same.  Empty lines stay.  NULL texts, NULL ids and repeated rows are kept as they
+    are but for their dropped lines; a document may become empty.  An empty table
+    gives an empty result.
 
     Returns the columns of ``docs`` with the new text, and n_dropped_lines.
     """
-    lines = F.split(F.col(text_col), "\n")
     parsed = checkpointed(_with_template_keys(docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
-        F.pmod(F.xxhash64(F.size(lines), F.round(8 * F.log(F.length(text_col) + 1.0))), F.lit(64)).cast("int")
-        .alias("kind"), F.posexplode(lines).alias("line", "body"))))
-    segments = parsed.select("id", "text_key", "kind", "line", F.explode("keys").alias("key"))
-    recurring = (segments.groupBy("key")
-                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("kind"))).alias("kinds"))
-                 .filter(F.bit_count("kinds") >= min_documents).select("key"))
-    dropped = (segments.join(recurring, "key")
-               .groupBy("id", "text_key").agg(F.collect_set("line").alias("dropped")))
+        F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "body"))))
+    keyed = parsed.select("id", "text_key", "line", F.explode("keys").alias("key"))
+    # Only keys of enough lines can have enough documents, and few do.
+    frequent = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_documents).select("key")
+    found = checkpointed(keyed.join(frequent, "key"))
+    holders = found.select("text_key", "key").distinct()
+    samples = checkpointed(_samples(docs, text_col).join(found.select("text_key").distinct(), "text_key", "left_semi")
+                           .dropDuplicates(["text_key"]))
+    recurring = (holders.join(_originals(samples), "text_key").groupBy("key")
+                 .agg(F.count_distinct("original").alias("n")).filter(F.col("n") >= min_documents).select("key"))
+    dropped = found.join(recurring, "key").groupBy("id", "text_key").agg(F.collect_set("line").alias("dropped"))
     dropped = dropped.select(F.struct("id", "text_key", "dropped").alias("_lines")).hint("shuffle_hash")
     # The hash of the id makes NULL ids meet as well.
     joined = docs.join(dropped, (F.xxhash64(docs[id_col]) == F.xxhash64(F.col("_lines.id")))
