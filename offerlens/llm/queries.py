@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.exact_dedup import exact_duplicates
+from offerlens.llm.importance import importance_resample
 from offerlens.llm.language_id import identify_languages, language_profiles
 from offerlens.llm.line_templates import drop_recurring_lines
 from offerlens.llm.near_dedup import Similarity, near_duplicates
 from offerlens.llm.packing import pack_documents
 from offerlens.llm.quality_rules import BASE, STANDARD, fails_policy, rule_ledger
 from offerlens.llm.source_mixing import mixture_report
+from offerlens.llm.spelling import group_spellings
 from offerlens.llm.substring_dedup import remove_repeated_passages
 from offerlens.llm.token_counts import load_pieces, token_counts
 from offerlens.llm.toxicity import fit_toxicity, toxicity_scores
+from offerlens.llm.warc import archive_pages, archived_pages
+from offerlens.session import work_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +101,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines whose template recurs across unlike documents."""
     return drop_recurring_lines(documents(spark, folder)).select("doc_id", "text", "n_dropped_lines")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the corpus with the much more frequent word each is probably a misspelling of."""
+    return group_spellings(documents(spark, folder))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    return importance_resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all web pages as WARC files, repeated ones as revisits, and list what the files hold."""
+    path = work_path(spark, "archives", unique=True)
+    archive_pages(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return archived_pages(spark, path)
