@@ -58,7 +58,10 @@ ID_COLUMNS = frozenset({"campaign_id", "coupon_id", "customer_id"})
 
 @dataclass(frozen=True)
 class FeatureInputs:
-    """The intermediate tables the feature plan is built from, shared by several queries."""
+    """The intermediate tables the feature plan is built from, shared by several queries.
+
+    ``profiled_offers`` are the offers whose coupons make up a customer's profile; all offers if not given.
+    """
 
     offers: DataFrame
     enriched: DataFrame
@@ -68,6 +71,7 @@ class FeatureInputs:
     coupons: DataFrame
     month_discounts: DataFrame
     common_rows: DataFrame
+    profiled_offers: DataFrame | None = None
 
 
 def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs:
@@ -140,7 +144,7 @@ def feature_table(tables: RawTables, keys: str = "raw",
     if keys == "raw":
         coupon_key, customer_key = "coupon_id", "customer_id"
         coupon_side = coupon_freq.join(coupons.select("coupon_id", *price_cols, *attr_cols), "coupon_id", "left")
-        profile = customer_offer_profile(inputs.offers, inputs.coupons)
+        profile = customer_offer_profile(inputs.profiled_offers or inputs.offers, inputs.coupons)
         customer_side = (customer_freq
                          .join(customers.select("customer_id", *history_cols, "disc_count_custom"),
                                "customer_id", "left")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.ranking import auc_by_group, with_overall_group
-from offerlens.operators import approx, baskets, encoding, offers, profiles, purchases, reports
+from offerlens.operators import approx, baskets, encoding, interest, offers, profiles, promotions, purchases, reports
+from offerlens.plans import backtest, model
 from offerlens.plans import features as feature_plan
-from offerlens.plans import model
 from offerlens.session import materialize, work_path
 from offerlens.streaming import jobs as stream_jobs
 from offerlens.sources.tables import read_tables
@@ -380,6 +380,32 @@ def coupon_discount_timing(spark: SparkSession, folder: str) -> DataFrame:
                                           type_transactions(t.transactions))
 
 
+def item_pair_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Items bought together in at least ten baskets, and how much more often than by chance."""
+    return promotions.item_pair_associations(type_transactions(read_tables(spark, folder).transactions))
+
+
+def coupon_purchase_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign and coupon, how purchases of its items grew among customers who got it, against all others."""
+    t = read_tables(spark, folder)
+    return promotions.coupon_purchase_uplift(_offers(t), type_campaigns(t.campaigns), t.coupon_items,
+                                             type_transactions(t.transactions))
+
+
+def coupon_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaigns that run at the same time, the items both promote and these items' discounted lines."""
+    t = read_tables(spark, folder)
+    return promotions.coupon_overlap(_offers(t), type_campaigns(t.campaigns), t.coupon_items,
+                                     type_transactions(t.transactions))
+
+
+def coupon_interest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offer's interest of the customer in the coupon's items, learnt from all customers' purchases."""
+    t = read_tables(spark, folder)
+    customers, items = interest.purchase_factors(_summary(t))
+    return interest.coupon_interest(_offers(t), t.coupon_items, customers, items)
+
+
 def discount_signal_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of the customer's discounted-line count against redemption, per campaign and overall."""
     t = read_tables(spark, folder)
@@ -477,6 +503,11 @@ def campaign_cv_auc(spark: SparkSession, folder: str) -> DataFrame:
                         ["campaign_id"])
 
 
+def campaign_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the later half of past campaigns by models that learnt from the earlier half."""
+    return backtest.campaign_backtest(spark, folder)
+
+
 def fold_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Per fold model: splits, total split gain and gain share of each of the 33 features."""
     return model.feature_importance(_trained(spark, folder))
@@ -1117,3 +1148,49 @@ SELECT pc.coupon_id, pc.n_campaigns, coalesce(i.n_items, 0) AS n_items,
        CASE WHEN coalesce(l.n_discounted_lines, 0) > 0 THEN l.n_in_campaign / l.n_discounted_lines END
          AS share_in_campaign
 FROM per_coupon pc LEFT JOIN items i USING (coupon_id) LEFT JOIN lines l USING (coupon_id)"""
+
+ITEM_PAIR_ASSOCIATIONS_SQL = f"""WITH {_TX},
+b AS (SELECT DISTINCT customer_id, day, item_id FROM tx WHERE day IS NOT NULL),
+n AS (SELECT item_id, count(*) AS n FROM b GROUP BY item_id),
+p AS (
+  SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS n_baskets
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.day = y.day AND x.item_id < y.item_id
+  GROUP BY ALL HAVING count(*) >= 10)
+SELECT item_a, item_b, n_baskets,
+       n_baskets * (SELECT count(*) FROM (SELECT DISTINCT customer_id, day FROM b))::DOUBLE / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.item_id = item_a JOIN n nb ON nb.item_id = item_b"""
+
+COUPON_PURCHASE_UPLIFT_SQL = f"""WITH {_TX}, {_OFFERS}, {_CAMP},
+cm AS (SELECT DISTINCT coupon_id, item_id FROM coupon_item_mapping),
+w AS (
+  SELECT DISTINCT o.campaign_id, o.coupon_id, start_date, end_date, start_date - CAST(end_date - start_date + 1 AS INTEGER) AS before
+  FROM offers o JOIN camp USING (campaign_id) WHERE start_date <= end_date),
+hits AS (
+  SELECT w.campaign_id, w.coupon_id, tx.day >= start_date AS during,
+         EXISTS (SELECT 1 FROM offers o WHERE o.campaign_id = w.campaign_id AND o.coupon_id = w.coupon_id
+                 AND o.customer_id = tx.customer_id) AS offered
+  FROM w JOIN cm USING (coupon_id) JOIN tx ON tx.item_id = cm.item_id AND tx.day BETWEEN before AND end_date),
+c AS (
+  SELECT w.campaign_id, w.coupon_id, count(*) FILTER (WHERE offered AND NOT during) AS offered_before,
+         count(*) FILTER (WHERE offered AND during) AS offered_during,
+         count(*) FILTER (WHERE NOT offered AND NOT during) AS other_before,
+         count(*) FILTER (WHERE NOT offered AND during) AS other_during
+  FROM w LEFT JOIN hits USING (campaign_id, coupon_id) GROUP BY ALL)
+SELECT *, CASE WHEN offered_before > 0 AND other_before > 0 AND other_during > 0
+               THEN (offered_during / offered_before) / (other_during / other_before) END AS uplift FROM c"""
+
+COUPON_OVERLAP_SQL = f"""WITH {_TX}, {_OFFERS}, {_CAMP},
+promoted AS (SELECT DISTINCT campaign_id, item_id FROM offers JOIN coupon_item_mapping USING (coupon_id)),
+w AS (SELECT DISTINCT campaign_id, start_date, end_date FROM camp WHERE start_date <= end_date),
+p AS (
+  SELECT a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, greatest(a.start_date, b.start_date) AS first_day,
+         least(a.end_date, b.end_date) AS last_day
+  FROM w a JOIN w b ON a.campaign_id < b.campaign_id AND a.start_date <= b.end_date AND b.start_date <= a.end_date),
+s AS (
+  SELECT p.*, x.item_id FROM p JOIN promoted x ON x.campaign_id = campaign_a
+  JOIN promoted y ON y.campaign_id = campaign_b AND y.item_id = x.item_id)
+SELECT campaign_a, campaign_b, (SELECT count(*) FROM s WHERE s.campaign_a = p.campaign_a AND s.campaign_b = p.campaign_b)
+         AS shared_items,
+       (SELECT count(*) FROM s JOIN tx ON tx.item_id = s.item_id AND tx.day BETWEEN s.first_day AND s.last_day
+        WHERE tx.coupon_discount < 0 AND s.campaign_a = p.campaign_a AND s.campaign_b = p.campaign_b) AS disc_lines
+FROM p"""

@@ -58,16 +58,27 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def _breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field goes on over a line break: the line on which it opens has an odd number of quotes."""
+    return not spark.read.text(path).filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV file into ``schema``.
+    """Read headed CSV files into ``schema``.
 
     Blank text stays ``''``; ``NA`` and blank numbers become NULL; values that
-    do not parse as their declared type become NULL.
+    do not parse as their declared type become NULL.  All other text is kept as it is,
+    with its blanks, quotes (doubled in the file), commas and line breaks.
+
+    Files are split over tasks unless a field holds a line break.  Then each file
+    is read by one task, so a large export of such text should come in many files.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read
            .option("header", "true")
            .option("enforceSchema", "false")
+           .option("escape", '"')
+           .option("multiLine", _breaks_lines(spark, path))
            .option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false")
            .schema(as_text)
@@ -89,12 +100,12 @@ def read_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTa
 def write_csv_tables(tables: RawTables, folder: str) -> None:
     """Write the raw tables as headed CSV files, one folder per table.
 
-    Missing values are written as ``NA``, empty text as a quoted empty field
-    and blanks around text are kept, so ``read_tables(..., fmt='csv')``
-    restores every value exactly.
+    Missing values are written as ``NA`` and empty text as an empty field.  Other text is
+    quoted only where it must be, so ``read_tables(..., fmt='csv')`` restores
+    every value but the text ``NA``, which comes back as missing.
     """
     for name, attr in _ATTRS.items():
         (getattr(tables, attr).write.mode("errorifexists")
-         .option("header", "true").option("nullValue", "NA").option("emptyValue", '""')
+         .option("header", "true").option("nullValue", "NA").option("emptyValue", "").option("escape", '"')
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
          .csv(f"{folder.rstrip('/')}/{name}.csv"))
