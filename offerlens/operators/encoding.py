@@ -33,14 +33,16 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def add_frequencies(df: DataFrame, cols: list[str], prefix: str = "freq_",
-                    never_null: frozenset[str] = frozenset()) -> DataFrame:
+                    never_null: frozenset[str] = frozenset(), counted: DataFrame | None = None) -> DataFrame:
     """Add ``<prefix><col>``: the number of rows of ``df`` sharing the row's value of ``col``.
 
+    With ``counted`` its rows are counted instead; a value that none of them has gets NULL.
+
     Columns in ``never_null`` join on the plain key, so their joins keep the
     same hash partitioning as other joins on that key; the rest join
     NULL-safely so that all NULLs share one count.
     """
-    counts = value_counts(df, cols)
+    counts = value_counts(df if counted is None else counted, cols)
     out = df
     for c in cols:
         dtype = df.schema[c].dataType

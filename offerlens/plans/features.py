@@ -120,16 +120,28 @@ def customer_features(inputs: FeatureInputs, items: DataFrame) -> DataFrame:
     return customer_history(inputs.summary, items, discount_count=True)
 
 
-def feature_table(tables: RawTables, keys: str = "raw",
-                  inputs: FeatureInputs | None = None) -> DataFrame:
-    """The offer feature table: id, is_train, redemption_status and the 33 features."""
+def feature_table(tables: RawTables, keys: str = "raw", inputs: FeatureInputs | None = None,
+                  candidates: DataFrame | None = None) -> DataFrame:
+    """The offer feature table: id, is_train, redemption_status and the 33 features.
+
+    ``candidates`` are further offers, enriched like the known ones, to describe in their place.  They change no
+    feature: counts and means stay those of the known offers, and what no known offer has counts 0.
+    """
     if keys not in ("raw", "as_written"):
         raise ValueError("keys must be 'raw' or 'as_written'")
+    if candidates is not None and keys != "raw":
+        raise ValueError("candidates are described by their real ids")
     inputs = inputs or feature_inputs(tables)
     # Id frequencies are joined together with the other features of the same key, so the
     # offers are shuffled once per key; the other seven frequencies join small count tables.
     others = [c for c in OFFER_ATTRIBUTES if c not in ("coupon_id", "customer_id")]
-    base = add_frequencies(inputs.enriched, others, "freq_", ID_COLUMNS)
+    described, common_rows, side = inputs.enriched, inputs.common_rows, "left"
+    if candidates is not None:
+        # Their coupons and customers may be in no known offer and still have items and a history.
+        described, side = candidates, "full"
+        common_rows = common_item_rows(offer_pairs(candidates), tables.coupon_items,
+                                       inputs.summary.select("customer_id", "item_id"))
+    base = add_frequencies(described, others, "freq_", ID_COLUMNS, counted=inputs.enriched)
     coupon_freq = inputs.offers.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("freq_coupon_id"))
     customer_freq = inputs.offers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("freq_customer_id"))
     coupons = coupon_features(inputs.coupons)
@@ -139,15 +151,15 @@ def feature_table(tables: RawTables, keys: str = "raw",
     history_cols = ["past_price", "past_disc", "past_quant", "past_odisc", "past_brand",
                     "past_discperbrand"]
     custom_cols = ["cat_price_custom", "cat_disc_custom", "brand_price_custom", "brand_disc_custom"]
-    pairs = common_item_pair_profile(inputs.common_rows, inputs.items)
+    pairs = common_item_pair_profile(common_rows, inputs.items)
 
     if keys == "raw":
         coupon_key, customer_key = "coupon_id", "customer_id"
-        coupon_side = coupon_freq.join(coupons.select("coupon_id", *price_cols, *attr_cols), "coupon_id", "left")
+        coupon_side = coupon_freq.join(coupons.select("coupon_id", *price_cols, *attr_cols), "coupon_id", side)
         profile = customer_offer_profile(inputs.profiled_offers or inputs.offers, inputs.coupons)
         customer_side = (customer_freq
                          .join(customers.select("customer_id", *history_cols, "disc_count_custom"),
-                               "customer_id", "left")
+                               "customer_id", side)
                          .join(profile, "customer_id", "left"))
         out = base.join(coupon_side, "coupon_id", "left").join(customer_side, "customer_id", "left")
     else:
@@ -175,7 +187,7 @@ def feature_table(tables: RawTables, keys: str = "raw",
                    & F.col("end_month").eqNullSafe(F.col("_m_month")), "left")
     return out.select(
         *KEY_COLUMNS,
-        *[F.col(f"freq_{c}").alias(c) for c in OFFER_ATTRIBUTES],
+        *[F.coalesce(f"freq_{c}", F.lit(0)).alias(c) for c in OFFER_ATTRIBUTES],
         "income_bracket", "avg_price", "avg_disc", "avg_price_common", "avg_disc_common",
         F.coalesce("count_item", F.lit(0)).cast("long").alias("count_item"),
         *history_cols, *custom_cols, *attr_cols,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.ranking import auc_by_group, with_overall_group
 from offerlens.operators import approx, baskets, encoding, interest, offers, profiles, promotions, purchases, reports
-from offerlens.plans import backtest, model
+from offerlens.plans import backtest, model, targets
 from offerlens.plans import features as feature_plan
 from offerlens.session import materialize, work_path
 from offerlens.streaming import jobs as stream_jobs
@@ -484,6 +484,11 @@ def redemption_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(model.test_scores(_trained(spark, folder)), "redemption_scores")
 
 
+def coupon_target_list(spark: SparkSession, folder: str) -> DataFrame:
+    """For each coupon about to go out the customers likeliest to redeem it, as many as it is meant for; stored."""
+    return materialize(targets.coupon_target_list(read_tables(spark, folder), _trained(spark, folder)), "mailing_lists")
+
+
 def cv_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fold: kept round, validation AUC and fit-row AUC."""
     return model.cv_report(_trained(spark, folder))
@@ -547,11 +552,11 @@ def streaming_daily_item_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_offer_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the test offers through the stored fold models into an append-only score table."""
+    """Stream the test offers through the stored fold models into a score table keyed by offer."""
     trained = _trained(spark, folder)
     out, checkpoint = _stream_run(spark, "offer_scoring")
     stream_jobs.run_until_caught_up(stream_jobs.start_offer_scoring(
-        spark, f"{folder.rstrip('/')}/test_offers.parquet", trained, out, checkpoint))
+        spark, f"{folder.rstrip('/')}/test_offers.parquet", trained, read_tables(spark, folder), out, checkpoint))
     return stream_jobs.read_offer_scores(spark, out)
 
 

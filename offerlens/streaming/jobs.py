@@ -13,6 +13,7 @@ holds one row per output group, the size of the result table itself.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.functions.aggregates import strict_mean_from_state
 from offerlens.functions.dates import parse_ymd
-from offerlens.plans.model import TrainedFolds, mean_scores
+from offerlens.plans.features import feature_inputs
+from offerlens.plans.model import TrainedFolds, candidate_scores, mean_scores
 from offerlens.schemas import TEST_OFFERS, TRANSACTIONS
+from offerlens.sources.tables import RawTables
 from offerlens.streaming.upsert import read_latest, write_epoch
 
 
@@ -48,8 +51,8 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _start(frame: DataFrame, sink, checkpoint: str, name: str) -> StreamingQuery:
-    return (frame.writeStream.outputMode("update")
+def _start(frame: DataFrame, sink, checkpoint: str, name: str, mode: str = "update") -> StreamingQuery:
+    return (frame.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint)
             .foreachBatch(sink)
             .trigger(availableNow=True)
@@ -153,21 +156,29 @@ def read_daily_item_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Offer scoring
 
-def start_offer_scoring(spark: SparkSession, source: str, trained: TrainedFolds, out_dir: str,
+def start_offer_scoring(spark: SparkSession, source: str, trained: TrainedFolds, tables: RawTables, out_dir: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score arriving test offers with the stored fold models and append (id, score) rows.
+    """Score arriving offers with the stored fold models and keep one (id, score) row per offer.
 
-    Offers join the stored feature matrix (a stream-static join) and are scored
-    row by row, so the stream keeps no state; the parquet sink's commit log
-    makes each micro-batch land exactly once across restarts.
+    Offers that the models' feature matrix holds are scored from it.  For those that came
+    later, features are looked up in ``tables``, whose purchases are summarised once per
+    start, when the first such offer arrives.  Each micro-batch replaces its own epoch of the
+    keyed score table, so that a replay adds nothing.
     """
-    offers = file_stream(spark, source, TEST_OFFERS, max_files_per_trigger)
-    rows = offers.select("id").join(trained.matrix.select("id", "features"), "id")
-    return (mean_scores(rows, trained.models).writeStream.outputMode("append")
-            .format("parquet").option("path", f"{out_dir}/offer_scores")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).queryName("offer_scoring").start())
+    path = f"{out_dir}/offer_scores"
+    known = trained.matrix.select("id", "features")
+    inputs = cache(lambda: feature_inputs(tables))
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        scores = mean_scores(batch.join(known, "id"), trained.models)
+        later = batch.join(known, "id", "left_anti")
+        if not later.isEmpty():
+            scores = scores.unionByName(candidate_scores(trained, tables, inputs(), later))
+        write_epoch(scores, path, epoch)
+
+    return _start(file_stream(spark, source, TEST_OFFERS, max_files_per_trigger), sink, checkpoint, "offer_scoring",
+                  mode="append")
 
 
 def read_offer_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/offer_scores")
+    return read_latest(spark, f"{out_dir}/offer_scores", ["id"])
