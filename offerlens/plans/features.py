@@ -74,9 +74,11 @@ class FeatureInputs:
     profiled_offers: DataFrame | None = None
 
 
-def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs:
+def feature_inputs(tables: RawTables, materialize: bool = True, monthly: DataFrame | None = None) -> FeatureInputs:
     """The shared intermediates of the feature plan.
 
+    ``monthly`` is the (customer, item, month) summary where it is already stored; the purchase lines aren't read then.
+
     The purchase lines are reduced once to a (customer, item, month) summary
     and the offers are enriched once; with ``materialize`` both are written
     as parquet tables to the shared folder and read back, as are the item
@@ -88,7 +90,8 @@ def feature_inputs(tables: RawTables, materialize: bool = True) -> FeatureInputs
     """
     campaigns = typed_campaigns(tables.campaigns)
     enriched = enrich_offers(union_offers(tables.train, tables.test), campaigns, tables.demographics)
-    monthly = customer_item_summary(tables.transactions, by_month=True)
+    if monthly is None:
+        monthly = customer_item_summary(tables.transactions, by_month=True)
     if materialize:
         enriched = write_table(enriched, "enriched_offers")
         monthly = write_table(monthly, "purchase_summary")

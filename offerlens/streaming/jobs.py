@@ -96,12 +96,12 @@ def start_customer_history(spark: SparkSession, source: str, items: DataFrame, o
     brand_path, customer_path = f"{out_dir}/brand_states", f"{out_dir}/customer_history"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, brand_path, epoch)
+        write_epoch(batch, brand_path, epoch, ["customer_id", "brand"])
         session = batch.sparkSession
         changed = batch.select("customer_id").distinct()
         current = read_latest(session, brand_path, ["customer_id", "brand"], max_epoch=epoch)
         affected = current.join(changed, "customer_id", "left_semi")
-        write_epoch(customer_history_from_brand_states(affected), customer_path, epoch)
+        write_epoch(customer_history_from_brand_states(affected), customer_path, epoch, ["customer_id"])
 
     return _start(states, sink, checkpoint, "customer_history")
 
@@ -122,7 +122,8 @@ def start_month_discounts(spark: SparkSession, source: str, out_dir: str, checkp
               .agg(F.count(F.lit(1)).alias("n_lines"), F.count("coupon_discount").alias("disc_nn"),
                    F.count_if(F.col("coupon_discount") < 0).alias("disc_below")))
     path = f"{out_dir}/month_discounts"
-    return _start(states, lambda batch, epoch: write_epoch(batch, path, epoch), checkpoint, "month_discounts")
+    keys = ["customer_id", "month"]
+    return _start(states, lambda batch, epoch: write_epoch(batch, path, epoch, keys), checkpoint, "month_discounts")
 
 
 def read_month_discounts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -144,7 +145,8 @@ def start_daily_item_sales(spark: SparkSession, source: str, out_dir: str, check
                    F.sum("selling_price").alias("sales"), F.sum("coupon_discount").alias("disc_sum"),
                    F.count("coupon_discount").alias("disc_nn")))
     path = f"{out_dir}/daily_item_sales"
-    return _start(states, lambda batch, epoch: write_epoch(batch, path, epoch), checkpoint, "daily_item_sales")
+    keys = ["day", "item_id"]
+    return _start(states, lambda batch, epoch: write_epoch(batch, path, epoch, keys), checkpoint, "daily_item_sales")
 
 
 def read_daily_item_sales(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -174,7 +176,7 @@ def start_offer_scoring(spark: SparkSession, source: str, trained: TrainedFolds,
         later = batch.join(known, "id", "left_anti")
         if not later.isEmpty():
             scores = scores.unionByName(candidate_scores(trained, tables, inputs(), later))
-        write_epoch(scores, path, epoch)
+        write_epoch(scores, path, epoch, ["id"])
 
     return _start(file_stream(spark, source, TEST_OFFERS, max_files_per_trigger), sink, checkpoint, "offer_scoring",
                   mode="append")
