@@ -6,7 +6,10 @@ variable field.  The rest of the line is parted into four segments, one of which
 be a variable field of the template as well: a line is an instance of a recurring
 template if its other three segments recur together.  Where these hold only a few
 constant tokens they would fit unrelated lines too, so such a line must recur as a
-whole.  A line that has only variable fields, such as a figure, is never boilerplate.
+whole.
+
+Only lines of prose can be boilerplate.  Figures, answers of one or two words, table rows, markup and
+source code recur in unlike documents too, but are part of what these say, so they always stay.
 
 What makes a template boilerplate is that unlike documents share it.  Copies and near
 copies of one document count once, so they are left for document deduplication.  They
@@ -25,6 +28,12 @@ DEPTH, SEGMENTS, CONSTANTS = 2, 4, 4
 VARIABLE = "<*>"
 #: Word pairs in a document's sample, those by which documents meet, and the share in percent that near copies have in common.
 SAMPLE, MEETING, ALIKE = 64, 8, 67
+#: A line of prose has at least three words of letters and isn't indented.
+PROSE = r"^(?! |\t)(?:.*?(?<![^ ])[\"'(\u00ab\u201c]?+\p{L}[\p{L}'\u2019-]*+[\"').,:;!?\u2026\u00bb\u201d]*+(?![^ ])){3}"
+#: A line of source code or markup starts with a sign or a statement's keyword, or has or ends on signs that prose lacks.
+CODE = (r"^(?:[|<>{}\[\]@$`~+=]|(?:import|from|return|def|class|if|elif|else|for|while|try|except|catch|raise|throw|with|"
+        r"package|using|namespace|public|private|protected|static|const|let|var|func|function|fn|end|SELECT|INSERT|UPDATE|"
+        r"DELETE|CREATE)(?![\p{L}'-]))|[={}]|\(\)|[;\[(,\\]\s*$|</")
 #: A token with a digit, matched from its start only, so that long tokens aren't searched again and again.
 VARIABLE_TOKEN = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
@@ -32,7 +41,7 @@ VARIABLE_TOKEN = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 def _with_template_keys(lines: DataFrame) -> DataFrame:
     """Replace the column body by keys, one key per template that the line may be an instance of.
 
-    Lines without a word go.  Each step is a column of its own, so Spark compiles it and computes it once.
+    Lines that aren't prose go.  Each step is a column of its own, so Spark compiles it and computes it once.
     """
     words, rest = F.col("words"), F.greatest(F.size("words") - DEPTH, F.lit(0))
     parts = range(SEGMENTS)
@@ -52,7 +61,8 @@ def _with_template_keys(lines: DataFrame) -> DataFrame:
 
     whole = F.when(~F.col("varies") | F.col("body").rlike(r"\p{L}"),
                    F.xxhash64("path", F.lit(SEGMENTS), *[f"hash{k}" for k in parts]))
-    return (lines.withColumn("body", F.btrim("body", F.lit(" \t\r\x0b\x0c"))).filter("body <> ''")
+    return (lines.filter(F.col("body").rlike(PROSE) & ~F.col("body").rlike(CODE))
+            .withColumn("body", F.btrim("body", F.lit(" \t\r\x0b\x0c")))
             .withColumn("varies", F.col("body").rlike("[0-9]"))
             .withColumn("body", F.when(F.col("varies"), F.regexp_replace("body", VARIABLE_TOKEN, VARIABLE))
                         .otherwise(F.col("body")))
@@ -97,7 +107,7 @@ def _originals(samples: DataFrame) -> DataFrame:
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """Drop every line whose template at least ``min_documents`` unlike documents share.
+    """Drop every line of prose whose template at least ``min_documents`` unlike documents share.
 
     Documents are unlike if less than about two thirds of their word pairs are the
     same.  Empty lines stay.  NULL texts, NULL ids and repeated rows are kept as they

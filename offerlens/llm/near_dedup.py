@@ -107,10 +107,10 @@ def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """id and the low half of each shingle hash, as one binary value; half the bytes still tell shingles apart."""
+    """id and all shingle hashes, as one binary value."""
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(shingle_set(t, size).astype(np.uint32)).tobytes() for t in texts])
+        return pd.Series([shingle_set(t, size).tobytes() for t in texts])
 
     return docs.select("id", shingles("text").alias("shingles"))
 
@@ -118,7 +118,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 @F.pandas_udf(LongType())
 def _in_common(left: pd.Series, right: pd.Series) -> pd.Series:
     """Members that two sets share."""
-    return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), True))
+    return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), True))
                       for a, b in zip(left, right, strict=True)], dtype="int64")
 
 
@@ -137,7 +137,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     small, large = F.least(F.length("left"), F.length("right")), F.greatest(F.length("left"), F.length("right"))
     both = pairs.join(left, "a").join(right, "b").filter(100 * small >= percent * large)
-    both = both.select("a", "b", ((F.length("left") + F.length("right")) / 4).cast("long").alias("sum"),
+    both = both.select("a", "b", ((F.length("left") + F.length("right")) / 8).cast("long").alias("sum"),
                        _in_common("left", "right").alias("common"))
     return both.filter(100 * F.col("common") >= percent * (F.col("sum") - F.col("common"))).select("a", "b")
 
@@ -196,7 +196,7 @@ def _missed_by_stars(buckets: DataFrame, components: DataFrame, sets: DataFrame,
               .select(F.col("node").alias("id"), "component", "bucket", F.explode(meetings).alias("meeting")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        held = [np.frombuffer(s, np.uint32) for s in group["shingles"]]
+        held = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         a, b = linked_components(group["component"].to_numpy(), held, percent)
         return pd.DataFrame({"a": a, "b": b})
 
