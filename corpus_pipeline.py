@@ -22,13 +22,16 @@ from offerlens.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents the classifier doesn't call toxic; it trains on the labelled ones."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = toxicity_scores(docs.withColumn("_text", F.col("text")), model, text_col="_text")
-    return scored.filter("score < 0.5").select(docs.columns)
+    # The document's own columns travel as one, so that none is taken for the score.
+    scored = toxicity_scores(docs.select(F.struct("*").alias("document"), "text"), model)
+    return scored.filter("score < 0.5").select("document.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that recur across unlike documents."""
-    return drop_recurring_lines(docs).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    cleaned = drop_recurring_lines(docs.select("doc_id", "text", others))
+    return cleaned.select([F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
