@@ -41,7 +41,7 @@ VARIABLE_TOKEN = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 def _with_template_keys(lines: DataFrame) -> DataFrame:
     """Replace the column body by keys, one key per template that the line may be an instance of.
 
-    Lines that aren't prose go.  Each step is a column of its own, so Spark compiles it and computes it once.
+    Lines without a word go.  Each step is a column of its own, so Spark compiles it and computes it once.
     """
     words, rest = F.col("words"), F.greatest(F.size("words") - DEPTH, F.lit(0))
     parts = range(SEGMENTS)
@@ -61,8 +61,7 @@ def _with_template_keys(lines: DataFrame) -> DataFrame:
 
     whole = F.when(~F.col("varies") | F.col("body").rlike(r"\p{L}"),
                    F.xxhash64("path", F.lit(SEGMENTS), *[f"hash{k}" for k in parts]))
-    return (lines.filter(F.col("body").rlike(PROSE) & ~F.col("body").rlike(CODE))
-            .withColumn("body", F.btrim("body", F.lit(" \t\r\x0b\x0c")))
+    return (lines.withColumn("body", F.btrim("body", F.lit(" \t\r\x0b\x0c"))).filter("body <> ''")
             .withColumn("varies", F.col("body").rlike("[0-9]"))
             .withColumn("body", F.when(F.col("varies"), F.regexp_replace("body", VARIABLE_TOKEN, VARIABLE))
                         .otherwise(F.col("body")))
@@ -134,9 +133,13 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 8, id_col: str =
     joined = docs.join(dropped, (F.xxhash64(docs[id_col]) == F.xxhash64(F.col("_lines.id")))
                        & docs[id_col].eqNullSafe(F.col("_lines.id"))
                        & (F.xxhash64(docs[text_col]) == F.col("_lines.text_key")), "left")
-    gone = F.col("_lines.dropped")
-    kept = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
-    return joined.select(
-        *[F.when(gone.isNull(), docs[c]).otherwise(kept).alias(c) if c == text_col else docs[c]
+    recurs, lines = F.col("_lines.dropped"), F.split(docs[text_col], "\n")
+    # Only the few lines that recur are looked at for what they are.
+    stay = F.filter(lines, lambda line, i: ~(F.array_contains(recurs, i) & line.rlike(PROSE) & ~line.rlike(CODE)))
+    others = [docs[c] for c in docs.columns if c not in (text_col, "n_dropped_lines")]
+    cleaned = joined.select(*others, docs[text_col], F.when(recurs.isNotNull(), stay).alias("_stay"))
+    kept, text = F.col("_stay"), F.col(text_col)
+    return cleaned.select(
+        *[F.when(kept.isNull(), text).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c)
           for c in docs.columns if c != "n_dropped_lines"],
-        F.coalesce(F.size(gone), F.lit(0)).alias("n_dropped_lines"))
+        F.when(kept.isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size(kept)).alias("n_dropped_lines"))
