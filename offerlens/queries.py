@@ -399,6 +399,19 @@ def coupon_overlap(spark: SparkSession, folder: str) -> DataFrame:
                                      type_transactions(t.transactions))
 
 
+def campaign_discount_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign cost in coupon discounts, and the sales that came with them."""
+    t = read_tables(spark, folder)
+    return promotions.campaign_discount_cost(_offers(t), type_campaigns(t.campaigns), t.coupon_items,
+                                             type_transactions(t.transactions))
+
+
+def similar_coupon_redemption(spark: SparkSession, folder: str) -> DataFrame:
+    """For each coupon to be scored, how coupons covering the same items were redeemed before."""
+    t = read_tables(spark, folder)
+    return promotions.similar_coupon_redemption(t.train, t.test, t.coupon_items)
+
+
 def coupon_interest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each offer's interest of the customer in the coupon's items, learnt from all customers' purchases."""
     t = read_tables(spark, folder)
@@ -1199,3 +1212,33 @@ SELECT campaign_a, campaign_b, (SELECT count(*) FROM s WHERE s.campaign_a = p.ca
        (SELECT count(*) FROM s JOIN tx ON tx.item_id = s.item_id AND tx.day BETWEEN s.first_day AND s.last_day
         WHERE tx.coupon_discount < 0 AND s.campaign_a = p.campaign_a AND s.campaign_b = p.campaign_b) AS disc_lines
 FROM p"""
+
+CAMPAIGN_DISCOUNT_COST_SQL = f"""WITH {_TX}, {_OFFERS}, {_CAMP},
+lines AS (SELECT row_number() OVER () AS line, * FROM tx WHERE coupon_discount < 0),
+by_campaign AS (
+  SELECT DISTINCT line, camp.campaign_id FROM lines JOIN camp ON day BETWEEN start_date AND end_date
+  JOIN offers ON offers.campaign_id = camp.campaign_id AND offers.customer_id = lines.customer_id
+  JOIN coupon_item_mapping m ON m.coupon_id = offers.coupon_id AND m.item_id = lines.item_id),
+parts AS (
+  SELECT b.campaign_id, coupon_discount, coalesce(selling_price, 0) AS price,
+         count(*) OVER (PARTITION BY line) AS k
+  FROM lines LEFT JOIN by_campaign b USING (line))
+SELECT c.campaign_id, count(k) AS n_lines, coalesce(sum(coupon_discount / k), 0.0) AS discount,
+       coalesce(sum(price / k), 0.0) AS sales
+FROM (SELECT DISTINCT campaign_id FROM campaign_data WHERE campaign_id IS NOT NULL UNION ALL SELECT NULL) c
+LEFT JOIN parts ON parts.campaign_id IS NOT DISTINCT FROM c.campaign_id
+GROUP BY c.campaign_id"""
+
+SIMILAR_COUPON_REDEMPTION_SQL = """WITH
+items AS (SELECT coupon_id, list(DISTINCT item_id) AS items FROM coupon_item_mapping GROUP BY coupon_id),
+past AS (
+  SELECT coupon_id AS past_id, count(*) AS offers, count(*) FILTER (redemption_status = 1) AS redeemed, any_value(items) AS items
+  FROM train_offers JOIN items USING (coupon_id) GROUP BY coupon_id),
+s AS (
+  SELECT t.coupon_id, past_id, offers, redeemed,
+         len(list_intersect(t.items, past.items)) / len(list_distinct(list_concat(t.items, past.items))) AS similarity
+  FROM items t JOIN past ON list_has_any(t.items, past.items))
+SELECT coupon_id, count(past_id) AS n_similar, first(past_id ORDER BY similarity DESC, past_id) AS closest_coupon_id,
+       max(similarity) AS similarity, sum(similarity * redeemed) / sum(similarity * offers) AS expected_rate
+FROM (SELECT DISTINCT coupon_id FROM test_offers) LEFT JOIN s USING (coupon_id)
+GROUP BY coupon_id"""
