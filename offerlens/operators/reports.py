@@ -104,19 +104,23 @@ def top_coupon_items(coupon_items: DataFrame, item_stats: DataFrame, k: int = 5)
             .select("coupon_id", F.col("rank").cast("int").alias("rank"), "item_id", "n_lines"))
 
 
-def coupon_reach(coupon_items: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per coupon: distinct items, items sold, distinct buyers of any item, and their lines."""
+def coupon_reach(coupon_items: DataFrame, summary: DataFrame, sold_items: DataFrame) -> DataFrame:
+    """Per coupon: distinct items, items sold, distinct buyers of any item, and their lines.
+
+    ``sold_items`` holds each sold item_id once.  A purchase goes to its customer's task with the list
+    of its item's coupons, and is only expanded to one row per coupon there.
+    """
     pairs = coupon_item_pairs(coupon_items)
-    n_items = pairs.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("n_items"))
-    bought = pairs.join(summary.select("customer_id", "item_id", "n_lines"), "item_id")
-    sold = bought.groupBy("coupon_id").agg(
-        F.count_distinct("item_id").alias("n_sold_items"),
-        F.count_distinct("customer_id").alias("n_buyers"),
-        F.sum("n_lines").alias("n_lines"))
-    return (n_items.join(sold, "coupon_id", "left")
-            .select("coupon_id", "n_items",
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                      for c in ["n_sold_items", "n_buyers", "n_lines"]]))
+    items = (pairs.join(sold_items.withColumn("sold", F.lit(1)), "item_id", "left").groupBy("coupon_id")
+             .agg(F.count(F.lit(1)).alias("n_items"), F.count("sold").alias("n_sold_items")))
+    coupons = pairs.groupBy("item_id").agg(F.collect_list("coupon_id").alias("coupons"))
+    bought = (summary.join(coupons, "item_id").select("customer_id", "n_lines", "coupons").repartition("customer_id")
+              .select("customer_id", "n_lines", F.explode("coupons").alias("coupon_id")))
+    buyers = (bought.groupBy("customer_id", "coupon_id").agg(F.sum("n_lines").alias("n_lines"))
+              .groupBy("coupon_id").agg(F.count("customer_id").alias("n_buyers"), F.sum("n_lines").alias("n_lines")))
+    return (items.join(buyers, "coupon_id", "left")
+            .select("coupon_id", "n_items", "n_sold_items",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["n_buyers", "n_lines"]]))
 
 
 def campaign_lift_by_type(offers: DataFrame, typed_campaigns: DataFrame, typed_lines: DataFrame) -> DataFrame:
