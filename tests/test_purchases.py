@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from offerlens.operators.purchases import customer_brand_discount, customer_item_summary, line_states
 from offerlens.schemas import TRANSACTIONS
 
@@ -18,3 +20,12 @@ def test_single_lines_roll_up_like_summed_pairs(spark):
     assert set(map(tuple, result.collect())) == {(1, 5, 3, -2 / 3), (1, None, 1, None), (2, 5, 1, -3.0)}
     # Lines are grouped once, by customer and brand.
     assert result._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+
+
+def test_monthly_summary_keeps_a_customer_in_one_partition(spark):
+    # Made-up lines: three customers, each with many items, over several partitions.
+    lines = spark.createDataFrame([("2013-01-02", i % 3, i, 1, 5.0, 0.0, -1.0) for i in range(60)], TRANSACTIONS).repartition(4)
+    summary = customer_item_summary(lines, by_month=True)
+    assert summary.count() == 60
+    places = summary.select("customer_id", F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == 3
