@@ -69,3 +69,12 @@ def test_customer_history_survives_restart(spark, data_root):
         assert a[0] == b[0] and a[5] == b[5]
         for x, y in zip(a[1:], b[1:]):
             assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(y))
+
+
+def test_daily_sales_get_more_tasks_for_more_input(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "STATE_BYTES", 1000)
+    source = str(data_root / "sf0.001" / "customer_transactions.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = jobs.run_until_caught_up(jobs.start_daily_item_sales(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
